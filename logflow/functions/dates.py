@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = "yyyy年M月d日"
-_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 _MICROS_PER_HOUR = 3_600_000_000
 
 

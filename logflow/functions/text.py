@@ -52,7 +52,7 @@ def strict_int(c: Column | str) -> Column:
     first when surrounding blanks are allowed.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def decimal_double(c: Column | str) -> Column:
@@ -60,7 +60,7 @@ def decimal_double(c: Column | str) -> Column:
     anything else, such as ``id17`` or ``1e5``, is null."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c.try_cast("double")
+        c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), c.try_cast("double")
     )
 
 

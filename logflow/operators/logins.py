@@ -119,7 +119,7 @@ def ip_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def ipv4_subnet(ip: Column | str) -> Column:
@@ -130,7 +130,7 @@ def ipv4_subnet(ip: Column | str) -> Column:
     for i in range(1, 5):
         octets_ok = octets_ok & (F.regexp_extract(c, _IPV4, i).try_cast("int") <= 255)
     return F.when(
-        c.rlike(_IPV4) & octets_ok, F.regexp_extract(c, r"^(.*)\.[0-9]{1,3}$", 1)
+        c.rlike(_IPV4) & octets_ok, F.regexp_extract(c, r"^(.*)\.[0-9]{1,3}\z", 1)
     )
 
 
