@@ -25,36 +25,27 @@ def chinese_day(app_date: Column | str) -> Column:
     return F.try_to_date(F.substring_index(_col(app_date), ",", 1), DAY_PATTERN)
 
 
-def clock_time(app_date: Column | str) -> tuple[Column, Column, Column, Column]:
-    """(ok, hour, minute, second) of the third comma part of an appDate that
-    has exactly three parts; ok is false when the time is absent or invalid."""
-    c = _col(app_date)
-    parts = F.split(c, ",", -1)
-    third = F.get(parts, 2)
-    h = F.regexp_extract(third, _CLOCK, 1).try_cast("int")
-    m = F.regexp_extract(third, _CLOCK, 2).try_cast("int")
-    s = F.regexp_extract(third, _CLOCK, 3).try_cast("int")
-    ok = (
-        (F.size(parts) == 3)
-        & third.rlike(_CLOCK)
-        & (h < 24)
-        & (m < 60)
-        & (s < 60)
-    )
-    return ok, h, m, s
+def clock_seconds(app_date: Column | str) -> Column:
+    """Seconds since midnight of the third comma part of an appDate with
+    exactly three parts, read as H:M:S (one or two digits each, a valid
+    clock time); null otherwise."""
+    parts = F.split(_col(app_date), ",", -1)
+    clock = F.get(parts, 2)
+    hms = F.split(clock, ":", -1)
+    h, m, s = (F.get(hms, i).cast("int") for i in range(3))
+    ok = (F.size(parts) == 3) & clock.rlike(_CLOCK) & (h < 24) & (m < 60) & (s < 60)
+    return F.when(ok, h * 3600 + m * 60 + s)
 
 
 def event_time(app_date: Column | str, day: Column | None = None) -> Column:
     """Full wall-clock event time (timestamp without zone) of an appDate with
-    exactly three comma parts: a real date, an ignored weekday and H:M:S."""
+    exactly three comma parts: a real date, an ignored weekday and H:M:S.
+
+    The day and the clock are each parsed once and combined by adding
+    seconds, so the expression stays small wherever the optimizer copies it.
+    """
     day = chinese_day(app_date) if day is None else day
-    ok, h, m, s = clock_time(app_date)
-    return F.when(
-        ok & day.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(day), F.month(day), F.dayofmonth(day), h, m, s
-        ),
-    )
+    return F.timestamp_add("SECOND", clock_seconds(app_date), day.cast("timestamp_ntz"))
 
 
 def epoch_millis(wall_clock: Column | str, zone: str = "UTC") -> Column:
