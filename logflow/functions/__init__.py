@@ -12,7 +12,6 @@ from logflow.functions.text import (
 )
 from logflow.functions.dates import (
     chinese_day,
-    clock_seconds,
     event_time,
     epoch_millis,
     utc_wall_clock,
@@ -29,7 +28,6 @@ __all__ = [
     "join_fields",
     "decode_utf8",
     "chinese_day",
-    "clock_seconds",
     "event_time",
     "epoch_millis",
     "utc_wall_clock",

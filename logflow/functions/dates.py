@@ -25,27 +25,22 @@ def chinese_day(app_date: Column | str) -> Column:
     return F.try_to_date(F.substring_index(_col(app_date), ",", 1), DAY_PATTERN)
 
 
-def clock_seconds(app_date: Column | str) -> Column:
-    """Seconds since midnight of the third comma part of an appDate with
-    exactly three parts, read as H:M:S (one or two digits each, a valid
-    clock time); null otherwise."""
-    parts = F.split(_col(app_date), ",", -1)
-    clock = F.get(parts, 2)
-    hms = F.split(clock, ":", -1)
-    h, m, s = (F.get(hms, i).cast("int") for i in range(3))
-    ok = (F.size(parts) == 3) & clock.rlike(_CLOCK) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
-
-
 def event_time(app_date: Column | str, day: Column | None = None) -> Column:
     """Full wall-clock event time (timestamp without zone) of an appDate with
-    exactly three comma parts: a real date, an ignored weekday and H:M:S.
+    exactly three comma parts: a real date, an ignored weekday and H:M:S
+    (one or two digits each, a valid clock time).
 
-    The day and the clock are each parsed once and combined by adding
-    seconds, so the expression stays small wherever the optimizer copies it.
+    The clock is checked by shape and then read together with the ISO day by
+    a cast, which rejects out-of-range hours, minutes and seconds.  Each part
+    is referenced once or twice, so the expression stays small wherever the
+    optimizer copies it (filters are not de-duplicated by code generation).
     """
-    day = chinese_day(app_date) if day is None else day
-    return F.timestamp_add("SECOND", clock_seconds(app_date), day.cast("timestamp_ntz"))
+    c = _col(app_date)
+    day = chinese_day(c) if day is None else day
+    parts = F.split(c, ",", -1)
+    clock = F.get(parts, 2)
+    shaped = (F.size(parts) == 3) & clock.rlike(_CLOCK)
+    return F.when(shaped, F.concat(day.cast("string"), F.lit(" "), clock).try_cast("timestamp_ntz"))
 
 
 def epoch_millis(wall_clock: Column | str, zone: str = "UTC") -> Column:
