@@ -2,8 +2,8 @@
 
 ``ingest`` writes it in one pass.  ``merge_batches`` builds the same table
 batch by batch: each batch is parsed on its own and written as a delta
-folder, a commit marker records it, and the table is the per-id least row over
-all committed deltas.  The least row (by file name, then line text) is an
+folder (typed rows and quarantined lines together), a commit marker records
+it, and the table is the per-id least row over all committed deltas.  The least row (by file name, then line text) is an
 associative choice, so applying batches in any grouping, twice, or after a
 restart gives the same table as one ingest.
 """
@@ -62,7 +62,7 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def _committed(spark: SparkSession, commits_path: str) -> set[str]:
     try:
-        rows = spark.read.json(commits_path).select("batch").distinct().collect()
+        rows = spark.read.schema("batch string").json(commits_path).distinct().collect()
     except Exception as exc:  # no commit yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()
@@ -70,6 +70,13 @@ def _committed(spark: SparkSession, commits_path: str) -> set[str]:
     return {r["batch"] for r in rows}
 
 
+def _commit(spark: SparkSession, commits_path: str, batch: str) -> None:
+    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").json(commits_path)
+
+
+_LANDED = "_landed"
+
+
 def merge_batches(
     spark: SparkSession,
     lines: DataFrame,
@@ -79,40 +86,59 @@ def merge_batches(
     """Apply the lines batch by batch, in ascending order of the date in
     their file names, to the table under ``table_dir``.
 
-    Already committed batches are skipped, so a rerun or a restart after a
-    stop resumes at the first uncommitted batch.  ``stop_after`` applies at
-    most that many batches in this call.  Returns the number applied.
+    The lines are first landed once, partitioned by batch date, so each batch
+    then reads only its own partition.  Every batch is parsed on its own and
+    written, typed rows and quarantined lines together, as one delta folder;
+    a commit marker follows.  Already committed batches are skipped, so a
+    rerun or a restart after a stop resumes at the first uncommitted batch.
+    ``stop_after`` applies at most that many batches in this call.  Returns
+    the number applied.
     """
-    batched = lines.withColumn("_batch", F.date_format(file_day("file_name"), "yyyy-MM-dd"))
-    batches = sorted(
-        r["_batch"] for r in batched.select("_batch").distinct().collect() if r["_batch"] is not None
-    )
-    done = _committed(spark, f"{table_dir}/_commits")
+    commits = f"{table_dir}/_commits"
+    landing = f"{table_dir}/_landing"
+    done = _committed(spark, commits)
+    if _LANDED not in done:
+        batched = lines.withColumn("batch", F.date_format(file_day("file_name"), "yyyy-MM-dd"))
+        batched.where(F.col("batch").isNotNull()).write.mode("overwrite").partitionBy("batch").parquet(landing)
+        _commit(spark, commits, _LANDED)
+    landed = spark.read.parquet(landing)
+    batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
     applied = 0
     for batch in batches:
         if batch in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        part = batched.where(F.col("_batch") == batch).drop("_batch")
+        part = landed.where(F.col("batch") == batch).select("file_name", "value")
         good, bad = split_login_lines(part)
-        least_row_per_id(good).select(*TABLE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{table_dir}/deltas/batch={batch}"
-        )
-        bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch}")
-        spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").json(
-            f"{table_dir}/_commits"
-        )
+        delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
+        delta = delta.unionByName(bad, allowMissingColumns=True)
+        delta.write.mode("overwrite").parquet(f"{table_dir}/deltas/batch={batch}")
+        _commit(spark, commits, batch)
         applied += 1
     return applied
 
 
+def _deltas(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED)
+    if not committed:
+        return None
+    schema = StructType(TABLE_SCHEMA.fields + [StructField("reason", StringType())])
+    return spark.read.schema(schema).parquet(*[f"{table_dir}/deltas/batch={b}" for b in committed])
+
+
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table after every committed batch: the least row per id over all
     deltas."""
-    committed = sorted(_committed(spark, f"{table_dir}/_commits"))
-    if not committed:
+    deltas = _deltas(spark, table_dir)
+    if deltas is None:
         return spark.createDataFrame([], TABLE_SCHEMA).select(*TABLE_COLUMNS)
-    paths = [f"{table_dir}/deltas/batch={b}" for b in committed]
-    deltas = spark.read.schema(TABLE_SCHEMA).parquet(*paths)
-    return least_row_per_id(deltas).select(*TABLE_COLUMNS)
+    return least_row_per_id(deltas.where(F.col("reason").isNull()).drop("reason")).select(*TABLE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined lines of every committed batch."""
+    deltas = _deltas(spark, table_dir)
+    if deltas is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return deltas.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
