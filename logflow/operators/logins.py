@@ -119,19 +119,15 @@ def ip_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-_IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+_IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def ipv4_subnet(ip: Column | str) -> Column:
     """The /24 network (first three numbers as written) of a dotted IPv4
     address with every number in 0..255; null for anything else."""
     c = F.col(ip) if isinstance(ip, str) else ip
-    octets_ok = F.lit(True)
-    for i in range(1, 5):
-        octets_ok = octets_ok & (F.regexp_extract(c, _IPV4, i).try_cast("int") <= 255)
-    return F.when(
-        c.rlike(_IPV4) & octets_ok, F.regexp_extract(c, r"^(.*)\.[0-9]{1,3}\z", 1)
-    )
+    octets = F.split(c, r"\.", -1).try_cast("array<int>")
+    return F.when(c.rlike(_IPV4_SHAPE) & (F.array_max(octets) <= 255), F.substring_index(c, ".", 3))
 
 
 def subnet_counts(parsed: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from logflow.functions import epoch_millis
 from logflow.plans.common import read_table, run_dir
+from logflow.plans.logs import LOGIN_LINES_SQL
 from logflow.sinks import cells as cell_sink
 from logflow.sources import widecolumn
 from logflow.sources.loginlog import parse_login_lines
+from logflow.sources.widecolumn import CELL_SCHEMA
 
 SCANNED = {
     "user_001": "t_user_info:user_001",
@@ -130,7 +132,32 @@ def user_profession_cells_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     keeps one version per user."""
     parsed = parse_login_lines(read_table(spark, tables_dir, "login_log"))
     table = f"{run_dir(spark, 'user_profession_cells_upsert')}/profiles"
-    cells = user_profession_cells(parsed)
-    for segment in (1, 2):
-        cell_sink.put(cells, table, segment)
+    first = cell_sink.put(user_profession_cells(parsed), table, 1)
+    # Writing the same cells again, as a rerun would, replaces them.
+    cell_sink.put(spark.read.schema(CELL_SCHEMA).parquet(first), table, 2)
     return cell_sink.read_cells(spark, table).select("row_key", "family", "qualifier", "ts", "value")
+
+
+USER_PROFESSION_CELLS_UPSERT_SQL = LOGIN_LINES_SQL + """
+, latest AS (
+  SELECT user_name, max(event_time) AS t
+  FROM lines WHERE event_time IS NOT NULL GROUP BY user_name
+)
+SELECT encode(l.user_name) AS row_key, 'profile' AS family, 'zhiye' AS qualifier, epoch_ms(l.t) AS ts,
+       encode(max(x.zhiye)) AS value
+FROM latest l JOIN lines x ON x.user_name = l.user_name AND x.event_time = l.t
+GROUP BY l.user_name, l.t
+"""
+
+CELL_TYPE_COUNTS_WRITEBACK_SQL = LATEST_CELLS_SQL + """
+, counts AS (SELECT apos_type, count(*) AS n FROM latest GROUP BY apos_type)
+, keyed AS (
+  SELECT apos_type, n,
+         unhex(sha256(CASE WHEN apos_type IS NULL THEN 'null' ELSE 'value:' || apos_type END)) AS row_key
+  FROM counts
+)
+SELECT row_key, 'result' AS family, 'type' AS qualifier, encode(apos_type) AS value FROM keyed
+WHERE apos_type IS NOT NULL
+UNION ALL
+SELECT row_key, 'result', 'count', encode(CAST(n AS VARCHAR)) FROM keyed
+"""
