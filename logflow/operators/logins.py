@@ -245,3 +245,37 @@ def profession_mix(parsed: DataFrame, profession: DataFrame) -> DataFrame:
             F.count_distinct("zhiye").alias("n_codes"),
         )
     )
+
+
+# Chinese weekday names, Sunday first (the order of Spark's dayofweek).
+WEEKDAY_NAMES = ["星期日", "星期一", "星期二", "星期三", "星期四", "星期五", "星期六"]
+
+
+def weekday_mismatches(parsed: DataFrame) -> DataFrame:
+    """Per day: lines whose appDate has three parts, and those whose written
+    weekday is not the weekday of the date (星期天 also counts as Sunday).
+    A wrong weekday points at a server clock or locale fault."""
+    parts = F.split("app_date", ",", -1)
+    written = F.get(parts, 1)
+    expected = F.element_at(F.array(*[F.lit(w) for w in WEEKDAY_NAMES]), F.dayofweek("day"))
+    sunday_alias = (F.dayofweek("day") == 1) & (written == "星期天")
+    checked = parsed.where(F.col("day").isNotNull() & (F.size(parts) == 3))
+    return checked.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if((written != expected) & ~sunday_alias).alias("n_wrong_weekday"),
+    )
+
+
+def server_of(file_name: Column | str = "file_name") -> Column:
+    """The game server of a log file name: its first ``/``-separated part."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.substring_index(c, "/", 1)
+
+
+def server_daily_counts(parsed: DataFrame) -> DataFrame:
+    """Per game server and event day: lines and distinct users."""
+    return (
+        parsed.where(F.col("day").isNotNull())
+        .groupBy(server_of("file_name").alias("server"), "day")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("user_name").alias("n_users"))
+    )

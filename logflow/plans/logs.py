@@ -451,3 +451,31 @@ DAILY_PROFESSION_COUNTS_SQL = LOGIN_LINES_SQL + """
 SELECT day, zhiye, label, count(*) AS n_lines
 FROM lines LEFT JOIN profession ON zhiye = code WHERE day IS NOT NULL GROUP BY day, zhiye, label
 """
+
+
+def weekday_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: lines with a written weekday, and those where it is wrong."""
+    return logins.weekday_mismatches(_parsed(spark, tables_dir))
+
+
+WEEKDAY_MISMATCH_LINES_SQL = LOGIN_LINES_SQL + """
+, w AS (
+  SELECT day, split_part(app_date, ',', 2) AS written,
+         ['星期日', '星期一', '星期二', '星期三', '星期四', '星期五', '星期六'][dayofweek(day) + 1] AS expected
+  FROM lines WHERE day IS NOT NULL AND len(string_split(app_date, ',')) = 3
+)
+SELECT day, count(*) AS n_lines,
+       count(*) FILTER (WHERE written <> expected AND NOT (expected = '星期日' AND written = '星期天')) AS n_wrong_weekday
+FROM w GROUP BY day
+"""
+
+
+def server_daily_login_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game server (from the log file name) and day: lines and users."""
+    return logins.server_daily_counts(_parsed(spark, tables_dir))
+
+
+SERVER_DAILY_LOGIN_COUNTS_SQL = LOGIN_LINES_SQL + """
+SELECT split_part(file_name, '/', 1) AS server, day, count(*) AS n_lines, count(DISTINCT user_name) AS n_users
+FROM lines WHERE day IS NOT NULL GROUP BY 1, 2
+"""
