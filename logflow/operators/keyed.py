@@ -58,11 +58,18 @@ def sum_by_key(df: DataFrame, key: str | list[str], value: str, alias: str = "to
 
 def sorted_list_by_key(df: DataFrame, key: str | list[str], value: str, alias: str) -> DataFrame:
     """Every value of each key in one ascending list, repeats and nulls kept
-    (nulls first).  One key's list must fit in a task's memory: use it for
-    bounded groups only."""
-    wrapped = F.collect_list(F.struct(F.col(value).alias("v")))
-    return df.groupBy(key).agg(
-        F.transform(F.sort_array(wrapped), lambda s: s["v"]).alias(alias)
+    (nulls first).
+
+    Values are first counted per (key, value), combined inside each task, so
+    the shuffle carries one entry per distinct value of a key rather than
+    one per row; the repeats are expanded only in the final list.  The list
+    itself is one row, so it must fit in a task's memory.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    entries = F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_c").alias("c"))))
+    return counted.groupBy(*keys).agg(
+        F.flatten(F.transform(entries, lambda e: F.array_repeat(e["v"], e["c"].cast("int")))).alias(alias)
     )
 
 

@@ -134,8 +134,15 @@ def start_hourly_counts(records: DataFrame, checkpoint: str, changelog: str, tri
 def dedup_word_totals(records: DataFrame) -> DataFrame:
     """Streaming (word, n) counting each message once: records equal in
     topic, key, value and timestamp (null equal to null) are one message.
-    The seen messages are kept in the state store across restarts."""
-    unique = records.dropDuplicates(["topic", "key", "value", "timestamp"])
+
+    The state store remembers every message seen, across batches and
+    restarts, by its topic, time and SHA-256 digests of key and value, so
+    the state per message is a few dozen bytes however long the message.
+    """
+    digested = records.withColumn("_key_sha", F.sha2(F.col("key"), 256)).withColumn(
+        "_value_sha", F.sha2(F.col("value"), 256)
+    )
+    unique = digested.dropDuplicates(["topic", "timestamp", "_key_sha", "_value_sha"])
     return running_word_totals(unique)
 
 
