@@ -101,7 +101,7 @@ def merge_batches(
         batched = lines.withColumn("batch", F.date_format(file_day("file_name"), "yyyy-MM-dd"))
         batched.where(F.col("batch").isNotNull()).write.mode("overwrite").partitionBy("batch").parquet(landing)
         _commit(spark, commits, _LANDED)
-    landed = spark.read.parquet(landing)
+    landed = spark.read.schema("file_name string, value string, batch string").parquet(landing)
     batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
     applied = 0
     for batch in batches:

@@ -21,19 +21,23 @@ def read_lines(
     skip_corrupt: bool = False,
     file_name: str | None = "file_name",
     recursive: bool = False,
+    partitioned_by: str | None = None,
 ) -> DataFrame:
     """Lines of the text files under ``path`` (plain or compressed).
 
     ``skip_corrupt`` skips files that cannot be read (a broken gzip, for
-    example) instead of failing the job.  With ``file_name`` the source file
-    is added as a column, unless the folder already carries a ``file_name``
-    partition column.
+    example) instead of failing the job.  ``partitioned_by`` names a string
+    column held in ``name=value`` folder names (as ``write_lines`` with
+    ``partition_by`` writes them).  Otherwise, with ``file_name``, the source
+    file path is added as that column.
     """
     reader = spark.read.option("lineSep", "\n")
     if skip_corrupt:
         reader = reader.option("ignoreCorruptFiles", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if partitioned_by:
+        reader = reader.schema(f"value string, {partitioned_by} string")
     df = reader.text(path)
     if file_name and file_name not in df.columns:
         df = df.withColumn(file_name, F.col("_metadata.file_path"))
