@@ -16,7 +16,7 @@ from logflow.plans import logs, words
 from tests import brute
 
 
-def test_reference_word_count_example(spark):
+def test_word_count_example(spark):
     lines = spark.createDataFrame([("hello you",), ("hello me",), ("hello world",)], "value string")
     got = {r["word"]: r["n"] for r in word_counts(lines).collect()}
     assert got == {"hello": 3, "you": 1, "me": 1, "world": 1}
