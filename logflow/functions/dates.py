@@ -45,14 +45,15 @@ def event_time(app_date: Column | str, day: Column | None = None) -> Column:
 
 def epoch_millis(wall_clock: Column | str, zone: str = "UTC") -> Column:
     """Epoch milliseconds of a timestamp without zone read as wall-clock time
-    in ``zone``.  Independent of the session time zone."""
-    t = _col(wall_clock)
-    local = F.make_timestamp(
-        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-        F.date_part(F.lit("SECOND"), t),
-        F.lit(zone),
-    )
-    return F.unix_millis(local)
+    in ``zone``.  Independent of the session time zone.
+
+    The input is referenced once (shifted to UTC wall-clock time, then
+    measured from the epoch), so a filter on the result stays cheap even when
+    the optimizer inlines the input's own expression into it.
+    """
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(wall_clock))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MILLISECOND", epoch, utc)
 
 
 def utc_wall_clock(ts: Column | str) -> Column:

@@ -115,3 +115,15 @@ def _dense_positions(df: DataFrame, pos_col: str) -> DataFrame:
         .withColumn(pos_col, F.col("_offset") + F.col("_local") + 1)
         .drop("_part", "_local", "_offset")
     )
+
+
+def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Only ``cols``, each computed once per row before any later filter.
+
+    Catalyst pushes a filter below the projection that derives a column and
+    substitutes the column's whole expression into it, once per reference;
+    generated filter code does not share those copies.  Passing the columns
+    through a one-row ``inline`` stops that push, so a filter on an
+    expensive derived column (a parsed time, say) reads the computed value.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import java_trim
-from logflow.operators.keyed import lookup_join, ranked_top
+from logflow.operators.keyed import evaluate_once, lookup_join, ranked_top
 
 
 def _iso_day(day: str | dt.date) -> Column:
@@ -64,7 +64,8 @@ def approx_daily_users(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def hourly_counts(parsed: DataFrame) -> DataFrame:
     """Lines per wall-clock hour of the day, over all days."""
     return (
-        parsed.where(F.col("event_time").isNotNull())
+        evaluate_once(parsed, ["event_time"])
+        .where(F.col("event_time").isNotNull())
         .groupBy(F.hour("event_time").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logflow.operators.keyed import evaluate_once
+
 
 
 def _epoch():
@@ -37,8 +39,8 @@ def sessions(
     gap_us = gap_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
     ev = (
-        events.where(F.col(time).isNotNull())
-        .select(user, time, event_id)
+        evaluate_once(events, [user, time, event_id])
+        .where(F.col(time).isNotNull())
         .distinct()
         .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col(time)))
         .withColumn("_b", F.floor(F.col("_us") / bucket_us))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions import epoch_millis
+from logflow.operators.keyed import evaluate_once
 from logflow.plans.common import read_table, run_dir
 from logflow.plans.logs import LOGIN_LINES_SQL
 from logflow.sinks import cells as cell_sink
@@ -114,7 +115,8 @@ def user_profession_cells(parsed: DataFrame) -> DataFrame:
     """Each user's profession at its latest event time (ties: greatest
     zhiye) as a ``profile:zhiye`` cell stamped with that time (UTC ms)."""
     latest = (
-        parsed.where(F.col("event_time").isNotNull())
+        evaluate_once(parsed, ["user_name", "event_time", "zhiye"])
+        .where(F.col("event_time").isNotNull())
         .groupBy("user_name")
         .agg(F.max(F.struct("event_time", "zhiye")).alias("_l"))
     )
