@@ -33,14 +33,13 @@ def component_labels(
     labels = pairs.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     for _ in range(max_rounds):
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("_ll"))
-        candidate = edges.join(link_label, link).groupBy(node).agg(F.min("_ll").alias("_cand"))
+        offers = edges.join(link_label, link).select(node, F.col("_ll"), F.lit(None).cast("string").alias("_own"))
+        own = labels.select(node, F.col("label").alias("_ll"), F.col("label").alias("_own"))
         stepped = (
-            labels.join(candidate, node, "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("_cand", "label")).alias("label"),
-                (F.coalesce("_cand", "label") < F.col("label")).alias("_changed"),
-            )
+            offers.unionByName(own)
+            .groupBy(node)
+            .agg(F.min("_ll").alias("label"), F.max("_own").alias("_old"))
+            .select(node, "label", (F.col("label") < F.col("_old")).alias("_changed"))
             .checkpoint()
         )
         changed = stepped.where("_changed").limit(1).count()
