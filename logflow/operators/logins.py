@@ -35,6 +35,23 @@ def lines_and_day_counts(parsed: DataFrame, day: str | dt.date) -> DataFrame:
     )
 
 
+def in_time_range(parsed: DataFrame, start_ms: int, end_ms: int, zone: str = "UTC") -> DataFrame:
+    """Lines whose event time, read as wall-clock time in ``zone``, lies in
+    ``[start_ms, end_ms)`` (epoch milliseconds); null times are dropped.
+
+    The event time is computed once before the filter, and the half-open
+    test refers to it once: ``floor((ms - start) / (end - start)) == 0``.
+    """
+    from logflow.functions import epoch_millis
+    from logflow.operators.keyed import evaluate_once
+
+    if end_ms <= start_ms:
+        return parsed.where(F.lit(False))
+    ms = epoch_millis("event_time", zone)
+    rows = evaluate_once(parsed, parsed.columns)
+    return rows.where(F.floor((ms - F.lit(start_ms)) / F.lit(end_ms - start_ms)) == 0)
+
+
 def daily_counts(parsed: DataFrame) -> DataFrame:
     """Per day: lines, distinct event ids and distinct user names."""
     return (

@@ -16,7 +16,6 @@ from logflow.functions import epoch_millis
 from logflow.functions.sql import register_log_day
 from logflow.operators import logins
 from logflow.operators.components import component_groups
-from logflow.operators.keyed import evaluate_once
 from logflow.operators.sessions import sessions
 from logflow.plans.common import read_table, run_dir
 from logflow.sinks import login_table
@@ -143,12 +142,8 @@ def logins_in_time_range(
 ) -> DataFrame:
     """Lines with start_ms <= event time < end_ms (epoch ms, wall clock in
     ``zone``)."""
-    ms = epoch_millis("event_time", zone)
-    # start <= ms < end, written with a single reference to ms: the optimizer
-    # copies the whole parse into the filter once per reference.
-    in_range = F.floor((ms - F.lit(start_ms)) / F.lit(end_ms - start_ms)) == 0 if end_ms > start_ms else F.lit(False)
-    rows = evaluate_once(_parsed(spark, tables_dir), ["id", "user_name", "event_time"])
-    return rows.where(in_range)
+    parsed = _parsed(spark, tables_dir).select("id", "user_name", "event_time")
+    return logins.in_time_range(parsed, start_ms, end_ms, zone)
 
 
 LOGINS_IN_TIME_RANGE_SQL = LOGIN_LINES_SQL + (

@@ -142,3 +142,78 @@ def test_gbk_decoding_replaces_bad_bytes(spark):
     df = spark.createDataFrame(rows, "value binary")
     got = [tuple(r) for r in parse_gbk_users(df).collect()]
     assert got == [(1.0, "李四", "女", '"a'), (17.0, "x", "男", "hi��")]
+
+
+def test_time_range_keeps_start_and_drops_end(spark):
+    import datetime as dt
+
+    from logflow.operators.logins import in_time_range
+
+    rows = [
+        ("a", dt.datetime(2016, 2, 1, 10, 1, 37)),
+        ("b", dt.datetime(2016, 2, 1, 10, 1, 38)),
+        ("c", dt.datetime(2016, 2, 1, 10, 1, 36)),
+        ("d", None),
+    ]
+    df = spark.createDataFrame(rows, "id string, event_time timestamp_ntz")
+    kept = in_time_range(df, 1454320897000, 1454320898000)
+    assert [r["id"] for r in kept.collect()] == ["a"]
+    shanghai = in_time_range(df, 1454292097000, 1454292098000, "Asia/Shanghai")
+    assert [r["id"] for r in shanghai.collect()] == ["a"]
+    assert in_time_range(df, 5, 5).count() == 0
+
+
+def test_split_fields_matches_classic_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def classic(text, sep="|"):
+        parts = text.split(sep)
+        if text == "":
+            return [""]
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.text(alphabet="ab| ", max_size=8), min_size=1, max_size=30))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "s string")
+        got = [r["f"] for r in df.select(split_fields("s", "|").alias("f")).collect()]
+        assert got == [classic(t) for t in texts]
+
+    check()
+
+
+def test_latest_cells_and_write_back(spark):
+    from logflow.plans.cells import type_count_cells
+    from logflow.sources.widecolumn import latest_values
+
+    # Made-up cells: r1 has two versions of apos:type, r4 only another
+    # scanned column, r5 only an unscanned column.
+    cells = spark.createDataFrame(
+        [
+            (b"r1", "apos", "type", 1, b"old"),
+            (b"r1", "apos", "type", 2, b"A"),
+            (b"r2", "apos", "type", 1, b"A"),
+            (b"r3", "apos", "type", 5, b"B"),
+            (b"r4", "t_user_info", "user_001", 1, b"hi"),
+            (b"r5", "apos", "region", 1, b"north"),
+        ],
+        "row_key binary, family string, qualifier string, ts long, value binary",
+    )
+    latest = latest_values(cells, {"user_001": "t_user_info:user_001", "apos_type": "apos:type"})
+    counts = {r["apos_type"]: r["n"] for r in latest.groupBy("apos_type").count().withColumnRenamed("count", "n").collect()}
+    assert counts == {"A": 2, "B": 1, None: 1}
+    out = type_count_cells(latest).collect()
+    by_key = {}
+    for r in out:
+        by_key.setdefault(bytes(r["row_key"]), {})[r["qualifier"]] = bytes(r["value"]).decode()
+    groups = {frozenset(d.items()) for d in by_key.values()}
+    assert groups == {
+        frozenset({"type": "A", "count": "2"}.items()),
+        frozenset({"type": "B", "count": "1"}.items()),
+        frozenset({"count": "1"}.items()),
+    }
+    again = {bytes(r["row_key"]) for r in type_count_cells(latest).collect()}
+    assert again == set(by_key)
