@@ -223,11 +223,12 @@ FROM lines WHERE day IS NOT NULL GROUP BY id
 
 
 def login_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the log batch by batch (one batch per file date) with a stop and
-    a resume midway, then return the merged table."""
+    """Apply the log batch by batch (one batch per file date) with a stop, a
+    compaction and a resume midway, then return the merged table."""
     out = run_dir(spark, "login_log_incremental_merge")
     lines = _lines(spark, tables_dir)
     login_table.merge_batches(spark, lines, out, stop_after=3)
+    login_table.compact(spark, out, "0001")
     login_table.merge_batches(spark, lines, out)
     return login_table.read_merged(spark, out)
 

@@ -119,26 +119,65 @@ def merge_batches(
     return applied
 
 
-def _deltas(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED)
-    if not committed:
-        return None
+def _bases(spark: SparkSession, table_dir: str) -> tuple[str | None, set[str]]:
+    """The newest compacted base and the batches it holds."""
+    try:
+        rows = spark.read.schema("base string, batch string").json(f"{table_dir}/_bases").collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None, set()
+        raise
+    if not rows:
+        return None, set()
+    newest = max(r["base"] for r in rows)
+    return newest, {r["batch"] for r in rows if r["base"] == newest}
+
+
+def _rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Typed rows and quarantined lines of the newest base plus every
+    committed batch it does not hold."""
     schema = StructType(TABLE_SCHEMA.fields + [StructField("reason", StringType())])
-    return spark.read.schema(schema).parquet(*[f"{table_dir}/deltas/batch={b}" for b in committed])
+    base, held = _bases(spark, table_dir)
+    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED and b not in held)
+    paths = [f"{table_dir}/deltas/batch={b}" for b in committed]
+    if base is not None:
+        paths.append(f"{table_dir}/base/base={base}")
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table after every committed batch: the least row per id over all
-    deltas."""
-    deltas = _deltas(spark, table_dir)
-    if deltas is None:
+    """The table after every committed batch: the least row per id over the
+    compacted base and the later deltas."""
+    rows = _rows(spark, table_dir)
+    if rows is None:
         return spark.createDataFrame([], TABLE_SCHEMA).select(*TABLE_COLUMNS)
-    return least_row_per_id(deltas.where(F.col("reason").isNull()).drop("reason")).select(*TABLE_COLUMNS)
+    return least_row_per_id(rows.where(F.col("reason").isNull()).drop("reason")).select(*TABLE_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined lines of every committed batch."""
-    deltas = _deltas(spark, table_dir)
-    if deltas is None:
+    rows = _rows(spark, table_dir)
+    if rows is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return deltas.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+    return rows.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+
+
+def compact(spark: SparkSession, table_dir: str, base_id: str) -> None:
+    """Fold every committed batch into a new base (one row per id plus the
+    quarantine), so later reads combine the base with newer deltas only.
+    ``base_id`` orders bases: a later compaction uses a greater id."""
+    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED)
+    rows = _rows(spark, table_dir)
+    if rows is None:
+        return
+    merged = least_row_per_id(rows.where(F.col("reason").isNull()).drop("reason")).select(
+        *TABLE_SCHEMA.fieldNames()
+    ).withColumn("reason", F.lit(None).cast("string"))
+    quarantine = rows.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+    merged.unionByName(quarantine, allowMissingColumns=True).write.mode("overwrite").parquet(
+        f"{table_dir}/base/base={base_id}"
+    )
+    marker = spark.createDataFrame([(base_id, b) for b in committed], "base string, batch string")
+    marker.coalesce(1).write.mode("append").json(f"{table_dir}/_bases")

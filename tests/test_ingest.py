@@ -68,3 +68,17 @@ def test_text_folder_round_trip_keeps_file_names(spark):
     write_lines(spark.createDataFrame(rows, "file_name string, value string").select("value"), single, single_file=True)
     files = spark.read.text(single).select(F.input_file_name()).distinct().count()
     assert files == 1
+
+
+def test_compaction_keeps_the_table(spark):
+    out = tempfile.mkdtemp(prefix="compact-")
+    login_table.ingest(_lines(spark), f"{out}/t", f"{out}/q")
+    want = _rows(login_table.read_table(spark, f"{out}/t"))
+    login_table.merge_batches(spark, _lines(spark), f"{out}/m", stop_after=2)
+    login_table.compact(spark, f"{out}/m", "0001")
+    assert login_table.read_quarantine(spark, f"{out}/m").count() == 0
+    login_table.merge_batches(spark, _lines(spark), f"{out}/m")
+    assert _rows(login_table.read_merged(spark, f"{out}/m")) == want
+    login_table.compact(spark, f"{out}/m", "0002")
+    assert _rows(login_table.read_merged(spark, f"{out}/m")) == want
+    assert login_table.read_quarantine(spark, f"{out}/m").count() == 3
