@@ -136,3 +136,22 @@ def test_message_jobs_on_tables(spark, sf_small):
     assert {r["word"]: r["n"] for r in words.word_totals_snapshot(spark, sf_small).collect()} == brute.word_totals(rows)
     tokens = words.message_token_stream(spark, sf_small)
     assert tokens.count() == sum(len(brute.tokens(brute.decode(r["value"]))) for r in rows)
+
+
+def test_changelog_compaction_keeps_totals(spark):
+    from logflow.streaming.changelog import compact
+
+    rows = _records()
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = f"{base}/in"
+    once = {"availableNow": True}
+    _write_files(src, rows[:6], 2)
+    _run(sw.start_word_totals(record_stream(spark, src, max_files=1), f"{base}/ck", f"{base}/out", once))
+    assert compact(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA) is not None
+    pq.write_table(pa.Table.from_pylist(rows[6:], ARROW_SCHEMA), f"{src}/zz-more.parquet")
+    _run(sw.start_word_totals(record_stream(spark, src, max_files=1), f"{base}/ck", f"{base}/out", once))
+    got = read_latest_per_key(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA).collect()
+    assert {r["word"]: r["n"] for r in got} == brute.word_totals(rows)
+    compact(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA)
+    got = read_latest_per_key(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA).collect()
+    assert {r["word"]: r["n"] for r in got} == brute.word_totals(rows)
