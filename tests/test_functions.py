@@ -112,6 +112,7 @@ def test_login_parsing_keeps_inner_empty_fields(spark):
 
 
 def test_people_and_person_parsing(spark):
+    # Made-up people and person lines for the test.
     people = spark.createDataFrame(
         [(" Ann ,\t30 ",), ("a,1,extra",), (",2",), ("short",), ("a,",), ("",)], "value string"
     )
@@ -133,6 +134,7 @@ def test_fail_mode_raises_even_under_count(spark):
 def test_gbk_decoding_replaces_bad_bytes(spark):
     from logflow.sources.text import parse_gbk_users
 
+    # Made-up GBK user lines for the test, one with invalid FF FF bytes.
     rows = [
         (bytes.fromhex("312cc0eecbc42cc5ae2c2261") + b",b\"",),  # 1,李四,女,"a,b"
         (b"  17.0,x,\xc4\xd0,hi\xff\xff  ",),

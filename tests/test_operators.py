@@ -34,6 +34,7 @@ def test_keyed_examples(spark):
 
 
 def test_join_chain_and_null_keys(spark):
+    # Made-up students, scores and sexes for the test.
     students = spark.createDataFrame([(1, "leo"), (2, "jack"), (3, "tom")], "id int, name string")
     marks = spark.createDataFrame([(1, 100), (2, 90), (3, 60)], "id int, score int")
     sexes = spark.createDataFrame([(1, "男"), (2, "女"), (3, "男")], "id int, sex string")
@@ -69,6 +70,7 @@ def test_sessions_match_plain_python(spark):
 
 
 def test_components_match_union_find(spark):
+    # Made-up users and addresses for the test.
     pairs = [("u1", "ip1"), ("u2", "ip1"), ("u2", "ip2"), ("u3", "ip2"), ("u4", ""), ("u5", "ip9"), ("u0", "ip9"), ("u6", "ipx")]
     df = spark.createDataFrame(pairs, "user_name string, ip string")
     got = {r["user_name"]: (r["group_id"], r["group_size"]) for r in component_groups(df, "user_name", "ip").collect()}
