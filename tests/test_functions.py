@@ -219,3 +219,24 @@ def test_latest_cells_and_write_back(spark):
     }
     again = {bytes(r["row_key"]) for r in type_count_cells(latest).collect()}
     assert again == set(by_key)
+
+
+def test_registered_functions_in_sql(spark):
+    from logflow.functions.sql import register_is_adult, register_log_day, register_name_length
+
+    # Made-up users for the test.
+    spark.createDataFrame([("Leo", 16), ("Marry", 21), ("Jack", 14), ("Tom", 18), (None, None)], "name string, age int").createOrReplaceTempView("users_for_test")
+    name_len, is_adult = register_name_length(spark), register_is_adult(spark)
+    rows = spark.sql(f"SELECT {name_len}(name) AS l, {is_adult}(age) AS a FROM users_for_test").collect()
+    assert [(r["l"], r["a"]) for r in rows] == [(3, False), (5, True), (4, False), (3, True), (None, None)]
+    adults = spark.sql(f"SELECT name FROM users_for_test WHERE {is_adult}(age)").collect()
+    assert [r["name"] for r in adults] == ["Marry", "Tom"]
+    day = register_log_day(spark)
+    got = spark.sql(f"SELECT {day}('2016年2月1日,星期一,10:01:37') AS d").first()["d"]
+    assert str(got) == "2016-02-01"
+
+
+def test_doubling_and_even_filter(spark):
+    nums = spark.range(1, 11).select(F.col("id").cast("int").alias("n"))
+    assert [r["d"] for r in nums.select((F.col("n") * 2).alias("d")).collect()] == list(range(2, 21, 2))
+    assert [r["n"] for r in nums.where(F.col("n") % 2 == 0).collect()] == [2, 4, 6, 8, 10]
