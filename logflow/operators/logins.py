@@ -125,9 +125,8 @@ def heavy_users(parsed: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     total = parsed.select(F.count(F.lit(1))).scalar()
     counts = parsed.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(min_share) * total).select(
-        "user_name", (F.col("n") / total).cast("double").alias("share_approx")
-    )
+    shares = counts.select("user_name", (F.col("n") / total).cast("double").alias("share_approx"))
+    return shares.where(F.col("share_approx") >= min_share)
 
 
 def ip_counts(parsed: DataFrame) -> DataFrame:
