@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from logflow.operators.components import component_groups
