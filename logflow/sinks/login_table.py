@@ -49,9 +49,11 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     ``table_path`` (Parquet, partitioned by day) and the rejected lines into
     ``quarantine_path``.  Rerunning replaces both with the same content."""
     good, bad = split_login_lines(lines)
-    least_row_per_id(good).select(*TABLE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(
-        "day"
-    ).parquet(table_path)
+    # Rebalancing by day lets adaptive execution cut each day into
+    # advisory-sized tasks, so every day gets a few full files instead of one
+    # small file per shuffle partition.
+    rows = least_row_per_id(good).select(*TABLE_SCHEMA.fieldNames()).hint("rebalance", "day")
+    rows.write.mode("overwrite").partitionBy("day").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -99,7 +101,8 @@ def merge_batches(
     done = _committed(spark, commits)
     if _LANDED not in done:
         batched = lines.withColumn("batch", F.date_format(file_day("file_name"), "yyyy-MM-dd"))
-        batched.where(F.col("batch").isNotNull()).write.mode("overwrite").partitionBy("batch").parquet(landing)
+        landed_rows = batched.where(F.col("batch").isNotNull()).hint("rebalance", "batch")
+        landed_rows.write.mode("overwrite").partitionBy("batch").parquet(landing)
         _commit(spark, commits, _LANDED)
     landed = spark.read.schema("file_name string, value string, batch string").parquet(landing)
     batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
