@@ -88,32 +88,33 @@ def ranked_top(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank
 def sorted_with_position(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
     """Sort globally and number rows 1, 2, ... in that order.
 
-    The sort range-partitions the data; positions come from per-partition
-    counts, so no step gathers the table into one task.
+    The rows are range-partitioned once; partition sizes are counted from the
+    unsorted ranges, and each partition is sorted and numbered locally from a
+    running total of the sizes before it.  No step gathers the table into one
+    task, and the shuffle is shared by both uses.
     """
-    return df.orderBy(*order).withColumn(pos_col, F.monotonically_increasing_id()).transform(
-        _dense_positions, pos_col
+    ranged = df.repartitionByRange(*order)
+    sizes = (
+        ranged.groupBy(F.spark_partition_id().alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select("_part", "_offset")
     )
-
-
-def _dense_positions(df: DataFrame, pos_col: str) -> DataFrame:
-    # monotonically_increasing_id is (partition index << 33) + row index; turn
-    # it into consecutive positions with a running total of partition sizes.
-    part = F.shiftright(F.col(pos_col), 33)
-    local = F.col(pos_col) - F.shiftleft(part, 33)
-    with_part = df.withColumn("_part", part).withColumn("_local", local)
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
+    # monotonically_increasing_id is (partition index << 33) + row index.
+    numbered = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_id"), 33)
+    local = F.col("_id") - F.shiftleft(part, 33)
+    with_part = numbered.withColumn("_part", part.cast("int")).withColumn("_local", local)
     return (
-        with_part.join(F.broadcast(offsets), "_part")
+        with_part.join(F.broadcast(sizes), "_part")
         .withColumn(pos_col, F.col("_offset") + F.col("_local") + 1)
-        .drop("_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset", "_id")
     )
 
 
