@@ -121,3 +121,14 @@ def test_sender_counts_match_plain_python(spark, sf_small):
         m, t, lo, hi = want[r["sender"]]
         assert (r["n_messages"], r["n_tokens"]) == (m, t)
         assert r["first_ts"].timestamp() == lo.timestamp() and r["last_ts"].timestamp() == hi.timestamp()
+
+
+def test_positions_are_a_gapless_ordering(spark):
+    df = spark.range(0, 20000).select(
+        (F.col("id") % 997).alias("k"), F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 101).alias("v")
+    )
+    out = sorted_with_position(df, [F.col("v").desc_nulls_last(), F.col("k").asc()]).collect()
+    ranked = sorted(out, key=lambda r: r["pos"])
+    assert [r["pos"] for r in ranked] == list(range(1, len(out) + 1))
+    keys = [((-r["v"]) if r["v"] is not None else float("inf"), r["k"]) for r in ranked]
+    assert keys == sorted(keys)
