@@ -2,7 +2,8 @@
 
 Nodes (for example user names) are linked when they share a link value (for
 example an IP address).  Each round sends every node's label to its link
-values and back, keeping the least; rounds stop when no label changes.  Each
+values and back, keeping the least, then lets every node jump to its label's
+label; rounds stop when no label changes.  Each
 round is two grouped aggregations over distinct (node, link) pairs, combined
 partially inside tasks, so a link value shared by a large share of the nodes
 costs one partial row per task.  Labels are checkpointed every round to cut
@@ -35,10 +36,21 @@ def component_labels(
         link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("_ll"))
         offers = edges.join(link_label, link).select(node, F.col("_ll"), F.lit(None).cast("string").alias("_own"))
         own = labels.select(node, F.col("label").alias("_ll"), F.col("label").alias("_own"))
-        stepped = (
+        proposed = (
             offers.unionByName(own)
             .groupBy(node)
             .agg(F.min("_ll").alias("label"), F.max("_own").alias("_old"))
+        )
+        # Pointer jumping: a node also takes its label's own proposed label,
+        # which roughly halves the rounds on long chains.
+        hop = proposed.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
+        stepped = (
+            proposed.join(hop, "label", "left")
+            .select(
+                node,
+                F.least("label", F.coalesce("_hop", "label")).alias("label"),
+                "_old",
+            )
             .select(node, "label", (F.col("label") < F.col("_old")).alias("_changed"))
             .checkpoint()
         )
