@@ -20,7 +20,7 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "exam_score")
 
 
-def student_flags_report(spark: SparkSession, tables_dir: str, view: str = "student") -> DataFrame:
+def student_flags_report(spark: SparkSession, tables_dir: str, view: str = "students_view") -> DataFrame:
     """The function job: name length (UTF-16 units) and adult flag added
     through functions registered by name and called in SQL."""
     _students(spark, tables_dir).createOrReplaceTempView(view)
@@ -31,7 +31,7 @@ def student_flags_report(spark: SparkSession, tables_dir: str, view: str = "stud
     )
 
 
-def adult_students_sql(spark: SparkSession, tables_dir: str, view: str = "student") -> DataFrame:
+def adult_students_sql(spark: SparkSession, tables_dir: str, view: str = "students_view") -> DataFrame:
     """Students of 18 or more, filtered by a registered function in SQL."""
     _students(spark, tables_dir).createOrReplaceTempView(view)
     is_adult = register_is_adult(spark)
