@@ -1,13 +1,12 @@
-"""Connected components of a bipartite link table, by min-label propagation.
+"""Connected components of a link table.
 
-Nodes (for example user names) are linked when they share a link value (for
-example an IP address).  Each round sends every node's label to its link
-values and back, keeping the least, then lets every node jump to its label's
-label; rounds stop when no label changes.  Each
-round is two grouped aggregations over distinct (node, link) pairs, combined
-partially inside tasks, so a link value shared by a large share of the nodes
-costs one partial row per task.  Labels are checkpointed every round to cut
-the lineage (the session's checkpoint directory must be set).
+Links are rewritten in rounds until every node points straight at the least
+node of its component.  A round lets each link's lower end move to that end's
+own least neighbour, then ties all lower neighbours of a node to the least of
+them; chains shorten by half or better each time.  Least neighbours come from
+grouped aggregations, combined inside tasks, and links are saved every round
+in the shared checkpoint folder, so a lost executor repeats one round only.
+No component is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,56 +14,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logflow.operators.keyed import broadcast_if_small
+from logflow.plans.common import work_root
 
 
-def component_labels(
-    pairs: DataFrame, node: str, link: str, max_rounds: int = 1000
-) -> DataFrame:
-    """(node, group_id): group_id is the least node of its component.
+def linked_groups(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, group) for every node of ``links`` that is linked to another:
+    ``group`` is the least node it can reach.  Null ends link nothing."""
+    work_root(links.sparkSession)
 
-    Nodes without any non-null, non-empty link form their own component.
-    """
-    edges = (
-        pairs.where(F.col(link).isNotNull() & (F.col(link) != ""))
-        .select(node, link)
-        .distinct()
-        .checkpoint()
-    )
-    labels = pairs.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("_ll"))
-        offers = edges.join(link_label, link).select(node, F.col("_ll"), F.lit(None).cast("string").alias("_own"))
-        own = labels.select(node, F.col("label").alias("_ll"), F.col("label").alias("_own"))
-        proposed = (
-            offers.unionByName(own)
-            .groupBy(node)
-            .agg(F.min("_ll").alias("label"), F.max("_own").alias("_old"))
-        )
-        # Pointer jumping: a node also takes its label's own proposed label,
-        # which roughly halves the rounds on long chains.
-        hop = proposed.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
-        stepped = (
-            proposed.join(hop, "label", "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("_hop", "label")).alias("label"),
-                "_old",
+    def tidy(df: DataFrame) -> DataFrame:
+        return df.where("high <> low").distinct().checkpoint()
+
+    def least(df: DataFrame) -> DataFrame:
+        """Each node's least lower neighbour.  Saved, so that the join with it
+        can split a node that most links lead to."""
+        return df.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")).checkpoint()
+
+    def mark(df: DataFrame) -> tuple:
+        digest = F.sum(F.shiftrightunsigned(F.xxhash64("high", "low"), 24).cast("decimal(20,0)"))
+        return tuple(df.agg(F.count(F.lit(1)), digest).first())
+
+    pairs = tidy(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).dropna())
+    seen = mark(pairs)
+    while seen[0]:
+        lower = least(pairs)
+        pairs = tidy(
+            pairs.join(lower, pairs["low"] == lower["node"], "left").select(
+                "high", F.coalesce("least", "low").alias("low")
             )
-            .select(node, "label", (F.col("label") < F.col("_old")).alias("_changed"))
-            .checkpoint()
         )
-        changed = stepped.where("_changed").limit(1).count()
-        labels = stepped.drop("_changed")
-        if changed == 0:
+        lower = least(pairs)
+        pairs = tidy(
+            pairs.join(lower, pairs["high"] == lower["node"])
+            .select(F.explode(F.array(
+                F.struct(F.col("high"), F.col("least").alias("low")),
+                F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
+            )).alias("link"))
+            .select("link.*")
+        )
+        before, seen = seen, mark(pairs)
+        if seen == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "group_id")
+    return pairs.select(F.col("high").alias("node"), F.col("low").alias("group")).unionByName(
+        pairs.select(F.col("low").alias("node"), F.col("low").alias("group")).distinct()
+    )
 
 
 def component_groups(pairs: DataFrame, node: str, link: str) -> DataFrame:
-    """(node, group_id, group_size) for every node."""
-    labels = component_labels(pairs, node, link)
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(broadcast_if_small(sizes), "group_id").select(node, "group_id", "group_size")
+    """(node, group_id, group_size): nodes that share a link value, directly
+    or through others, form a group named by its least node.
+
+    Nodes without any non-null, non-empty link form their own group.
+    """
+    distinct = pairs.select(node, link).distinct().checkpoint()
+    known = distinct.where(F.col(link).isNotNull() & (F.col(link) != ""))
+    # Each link value ties its nodes to the least of them.
+    hubs = known.groupBy(link).agg(F.min(node).alias("_hub")).checkpoint()
+    groups = linked_groups(known.join(hubs, link), node, "_hub")
+    labels = (
+        distinct.select(node)
+        .distinct()
+        .join(groups.withColumnRenamed("node", node), node, "left")
+        .select(node, F.coalesce("group", node).alias("group_id"))
+        .checkpoint()
+    )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
+    return labels.join(sizes, "group_id").select(node, "group_id", "group_size")

@@ -1,10 +1,8 @@
 """Keyed operations: lookups, joins, per-key sums and lists, global sorts and
 ranked top-k.
 
-Joins go through Spark's planner.  A side is broadcast only after its row
-count has been checked against a bound with a bounded probe (``limit`` then
-``count``); otherwise the join shuffles on its keys and adaptive execution
-may still split skewed partitions.
+Joins are left to Spark's planner, which sends a side to every task when its
+measured size is small, and otherwise shuffles and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,27 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be copied to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else
-    ``df`` unchanged.  The probe reads at most ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+from logflow.plans.common import work_root
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: Column | str | list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join a large table to a small lookup, broadcasting the lookup when its
-    size is within ``max_rows``."""
-    return facts.join(broadcast_if_small(lookup, max_rows), on, how)
+    """Join a large table to a lookup table."""
+    return facts.join(lookup, on, how)
 
 
 def join_chain(tables: list[DataFrame], key: str, null_safe: bool = False) -> DataFrame:
@@ -88,33 +75,32 @@ def ranked_top(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank
 def sorted_with_position(df: DataFrame, order: list[Column], pos_col: str = "pos") -> DataFrame:
     """Sort globally and number rows 1, 2, ... in that order.
 
-    The rows are range-partitioned once; partition sizes are counted from the
-    unsorted ranges, and each partition is sorted and numbered locally from a
-    running total of the sizes before it.  No step gathers the table into one
-    task, and the shuffle is shared by both uses.
+    The rows are range-partitioned and each partition is sorted and numbered
+    on its own.  That result is saved, so the partition sizes counted from it
+    belong to exactly these rows; a row's position is its number in the
+    partition plus the rows of the partitions before.
     """
-    ranged = df.repartitionByRange(*order)
-    sizes = (
-        ranged.groupBy(F.spark_partition_id().alias("_part"))
+    work_root(df.sparkSession)
+    # monotonically_increasing_id is (partition index << 33) + row index.
+    ranged = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn("_part", F.shiftright("_id", 33))
+    )
+    # One row per partition, whatever the size of the table.
+    offsets = (
+        ranged.groupBy("_part")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
+        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
         .select("_part", "_offset")
     )
-    # monotonically_increasing_id is (partition index << 33) + row index.
-    numbered = ranged.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_id"), 33)
-    local = F.col("_id") - F.shiftleft(part, 33)
-    with_part = numbered.withColumn("_part", part.cast("int")).withColumn("_local", local)
+    local = F.col("_id") - F.shiftleft("_part", 33)
     return (
-        with_part.join(F.broadcast(sizes), "_part")
-        .withColumn(pos_col, F.col("_offset") + F.col("_local") + 1)
-        .drop("_part", "_local", "_offset", "_id")
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(pos_col, F.col("_offset") + local + 1)
+        .drop("_part", "_offset", "_id")
     )
 
 

@@ -16,9 +16,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset (a
-    local session, as in tests) a local temporary folder is taken and set as
-    the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``.  A local session without
+    that setting gets a temporary folder; on a cluster, where machines do not
+    share one, its absence is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     )
     if not root:
         current = sc.getCheckpointDir()
+        if not current and not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="logflow-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
