@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from logflow.llm.columns import word_count
 from logflow.llm.labelled import id_remainder, training_rows
+from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
 from logflow.llm.quality import LinearModel, fit_quality, quality_score
 from logflow.llm.secret_scan import KINDS, find_secrets
 from logflow.llm.sharding import deal_to_shards
 from logflow.llm.simhash import near_duplicates
+from logflow.llm.toxicity import fit_toxicity, toxicity_score
+from logflow.llm.vector_search import top_matches
 from logflow.operators.keyed import evaluate_once
 from logflow.plans.common import read_table
 
@@ -108,3 +111,36 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("secret_spans")).alias("spans"),
     )
+
+
+def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures of every document's text and whether line-by-line cleaning
+    keeps it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return clean_lines(docs).select("doc_id", *[f"cleaning.{f}" for f in fields], "cleaning.kept_share")
+
+
+TOXICITY_ROWS = 8_000
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score (doc_id, held_out, score, predicted),
+    by a model fitted without every fifth part of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, tables_dir, "labels")
+    model = fit_toxicity(training_rows(docs, labels, "toxic", held_out, TOXICITY_ROWS))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity_score(model, F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+QUERY_STEP = 50
+MATCHES = 5
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best matches of every fiftieth vector among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return top_matches(vectors, F.col("vec_id") % QUERY_STEP == 0, MATCHES)
