@@ -11,6 +11,7 @@ from logflow.llm.labelled import id_remainder, training_rows
 from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
 from logflow.llm.quality import LinearModel, fit_quality, quality_score
+from logflow.llm.repeats import repeated_passages
 from logflow.llm.secret_scan import KINDS, find_secrets
 from logflow.llm.sharding import deal_to_shards
 from logflow.llm.simhash import near_duplicates
@@ -144,3 +145,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return top_matches(vectors, F.col("vec_id") % QUERY_STEP == 0, MATCHES)
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the passages that occur more
+    than once anywhere (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
+    found = repeated_passages(read_table(spark, tables_dir, "documents"), keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
