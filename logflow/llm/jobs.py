@@ -3,6 +3,8 @@ and the folder of the tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from logflow.llm.repeats import repeated_passages
 from logflow.llm.secret_scan import KINDS, find_secrets
 from logflow.llm.sharding import deal_to_shards
 from logflow.llm.simhash import near_duplicates
+from logflow.llm.subwords import encode_texts, load_vocabulary
 from logflow.llm.toxicity import fit_toxicity, toxicity_score
 from logflow.llm.vector_search import top_matches
 from logflow.operators.keyed import evaluate_once
@@ -155,3 +158,15 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text as subword ids (doc_id, n_pieces, pieces)."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, load_vocabulary(tokenizer_file()))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
