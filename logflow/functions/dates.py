@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = "yyyy年M月d日"
+# The pattern alone would also read months and days of three or more digits.
+DAY_SHAPE = "^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日$"
 _CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -21,8 +23,10 @@ def _col(c: Column | str) -> Column:
 
 def chinese_day(app_date: Column | str) -> Column:
     """The calendar day of an appDate: its text before the first comma read as
-    ``Y年M月D日``.  Anything else (ISO text, empty, 2月30日) gives null."""
-    return F.try_to_date(F.substring_index(_col(app_date), ",", 1), DAY_PATTERN)
+    ``Y年M月D日``, month and day of one or two digits.  Anything else (ISO text,
+    empty, 2月30日) gives null."""
+    text = F.substring_index(_col(app_date), ",", 1)
+    return F.when(text.rlike(DAY_SHAPE), F.try_to_date(text, DAY_PATTERN))
 
 
 def event_time(app_date: Column | str, day: Column | None = None) -> Column:

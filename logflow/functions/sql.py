@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # SQL bodies, in Spark SQL, of the registered functions.
-LOG_DAY_BODY = "try_to_date(substring_index(app_date, ',', 1), 'yyyy年M月d日')"
+LOG_DAY_BODY = (
+    "CASE WHEN substring_index(app_date, ',', 1) RLIKE '^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日$' "
+    "THEN try_to_date(substring_index(app_date, ',', 1), 'yyyy年M月d日') END"
+)
 NAME_LENGTH_BODY = "CAST(octet_length(encode(s, 'UTF-16BE')) DIV 2 AS INT)"
 IS_ADULT_BODY = "age >= 18"
 

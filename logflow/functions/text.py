@@ -93,6 +93,23 @@ def join_fields(cols: list[Column], sep: str = ",", null_text: str = "null") ->
     )
 
 
+# One well-formed UTF-8 character of two to four bytes, a run of ASCII, or any
+# other single byte; each byte written as the character of the same number.
+_UTF8_PART = (
+    r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+    r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+    r"|\xF4[\x80-\x8F][\x80-\xBF]{2}|[\x00-\x7F]+|[\x80-\xFF]"
+)
+
+
 def decode_utf8(c: Column | str) -> Column:
-    """Decode UTF-8 bytes; invalid bytes become U+FFFD, null stays null."""
-    return F.make_valid_utf8(_col(c).cast("string"))
+    """Decode UTF-8 bytes; every invalid byte becomes one U+FFFD, null stays
+    null."""
+    data = _col(c).cast("binary")
+    parts = F.regexp_extract_all(F.decode(data, "ISO-8859-1"), F.lit(_UTF8_PART), F.lit(0))
+    # U+FFFD is the bytes EF BF BD.
+    mended = F.transform(parts, lambda p: F.when((F.length(p) == 1) & (p >= "\x80"), "\xef\xbf\xbd").otherwise(p))
+    text = data.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(
+        F.encode(F.array_join(mended, ""), "ISO-8859-1").cast("string")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.functions import java_trim
@@ -65,16 +65,17 @@ def daily_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day: HyperLogLog++ estimate of distinct user names.
+def approx_daily_users(parsed: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per day: HyperLogLog estimate of distinct user names.
 
     Each task keeps one fixed-size sketch per day, so memory does not grow
-    with the number of users.  ``rsd`` is the relative standard deviation.
+    with the number of users.  The relative standard deviation is 0.8% with
+    2**14 buckets and halves with every two bits more.
     """
     return (
         parsed.where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("n_users_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", log_buckets)).cast("double").alias("n_users_approx"))
     )
 
 
@@ -179,27 +180,27 @@ def _user_days(parsed: DataFrame) -> DataFrame:
 
 def daily_new_users(parsed: DataFrame) -> DataFrame:
     """Per day: distinct users, and users whose first day it is."""
-    ud = _user_days(parsed)
-    first = ud.groupBy("user_name").agg(F.min("day").alias("day"))
-    new = first.groupBy("day").agg(F.count(F.lit(1)).alias("n_new"))
-    users = ud.groupBy("day").agg(F.count(F.lit(1)).alias("n_users"))
-    return users.join(new, "day", "left").select(
-        "day", "n_users", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new")
+    first = F.min("day").over(Window.partitionBy("user_name"))
+    return (
+        _user_days(parsed)
+        .withColumn("_first", first)
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.count_if(F.col("day") == F.col("_first")).alias("n_new"))
     )
 
 
 def next_day_retention(parsed: DataFrame) -> DataFrame:
     """Per day: users, those back on the next calendar day, and their share.
 
-    A self-join of distinct (day, user) pairs on the user and the next day;
-    the pairs are far fewer than the lines and spread over both keys.
+    Each user's days are looked through in order; a user has one row per day
+    at most, however many lines they write.
     """
-    ud = _user_days(parsed)
-    nxt = ud.select(F.col("user_name"), F.date_sub("day", 1).alias("day"), F.lit(1).alias("_back"))
-    joined = ud.join(nxt, ["day", "user_name"], "left")
+    following = F.lead("day").over(Window.partitionBy("user_name").orderBy("day"))
     return (
-        joined.groupBy("day")
-        .agg(F.count(F.lit(1)).alias("n_users"), F.count("_back").alias("n_retained"))
+        _user_days(parsed)
+        .withColumn("_back", following == F.date_add("day", 1))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.count_if("_back").alias("n_retained"))
         .withColumn("retention", (F.col("n_retained") / F.col("n_users")).cast("double"))
     )
 
@@ -221,8 +222,9 @@ def late_lines(parsed: DataFrame, file_day_col: str = "file_day") -> DataFrame:
 
 def duplicate_ids(parsed: DataFrame) -> DataFrame:
     """Ids on two or more lines, with their line, file and distinct-text
-    counts.  Lines are first combined per (id, file, text)."""
-    per_copy = parsed.groupBy("id", "file_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    counts.  Lines are first combined per (id, file, digest of the text)."""
+    texts = parsed.select("id", "file_name", F.sha2("value", 256).alias("value"))
+    per_copy = texts.groupBy("id", "file_name", "value").agg(F.count(F.lit(1)).alias("c"))
     return (
         per_copy.groupBy("id")
         .agg(

@@ -5,7 +5,9 @@ to a single task, which breaks when one user holds a large share of the log.
 Here events are ordered inside (user, time bucket) partitions instead; each
 bucket learns the last event time and the last session start of the user's
 earlier buckets from small per-bucket summaries.  The summaries have one row
-per (user, bucket), so the only per-user windows run over them.
+per (user, bucket), so the only per-user windows run over them.  Only distinct
+times are ordered, so a bucket never holds more rows than it has time steps;
+events take their session by their time afterwards.
 """
 
 from __future__ import annotations
@@ -42,21 +44,25 @@ def sessions(
         evaluate_once(events, [user, time, event_id])
         .where(F.col(time).isNotNull())
         .distinct()
+    )
+    times = (
+        ev.select(user, time)
+        .distinct()
         .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col(time)))
         .withColumn("_b", F.floor(F.col("_us") / bucket_us))
     )
-    in_bucket = Window.partitionBy(user, "_b").orderBy("_us", event_id)
+    in_bucket = Window.partitionBy(user, "_b").orderBy("_us")
     by_bucket = Window.partitionBy(user).orderBy("_b")
 
     # Last event time of the user's previous non-empty bucket.
     bucket_last = (
-        ev.groupBy(user, "_b")
+        times.groupBy(user, "_b")
         .agg(F.max("_us").alias("_bmax"))
         .withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
         .select(user, "_b", "_prev_bmax")
     )
     starts = (
-        ev.join(bucket_last, [user, "_b"])
+        times.join(bucket_last, [user, "_b"])
         .withColumn("_prev", F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_bmax")))
         .withColumn(
             "_is_start", F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) > gap_us)
@@ -81,7 +87,8 @@ def sessions(
     labelled = starts.join(carried, [user, "_b"]).withColumn(
         "_session", F.coalesce("_start_here", "_carry")
     )
-    return labelled.groupBy(user, "_session").agg(
+    events_in = ev.join(labelled.select(user, time, "_session"), [user, time])
+    return events_in.groupBy(user, "_session").agg(
         F.min(time).alias("session_start"),
         F.max(time).alias("session_end"),
         F.count_distinct(event_id).alias("n_events"),

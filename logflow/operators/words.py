@@ -46,11 +46,11 @@ def pair_lines(counts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_words(df: DataFrame, text: str = "value", rsd: float = 0.005) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the number of distinct tokens.
+def approx_distinct_words(df: DataFrame, text: str = "value", log_buckets: int = 16) -> DataFrame:
+    """One row: HyperLogLog estimate of the number of distinct tokens.
 
-    ``rsd`` is the relative standard deviation; the sketch has a fixed size
-    per task whatever the vocabulary.
+    The sketch has a fixed size per task whatever the vocabulary; with 2**16
+    buckets its relative standard deviation is 0.4%.
     """
     words = df.select(F.explode(space_tokens(F.col(text))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_approx"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", log_buckets)).cast("double").alias("n_words_approx"))

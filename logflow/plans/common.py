@@ -37,3 +37,9 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder for one run of ``job``."""
     return f"{work_root(spark)}/logflow-runs/{job}-{uuid.uuid4().hex}"
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

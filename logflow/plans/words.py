@@ -87,7 +87,7 @@ def sender_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _messages(spark, tables_dir)
     return m.groupBy(decode_utf8("key").alias("sender")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(F.size(space_tokens(decode_utf8("value")))), F.lit(0)).cast("long").alias("n_tokens"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.size(space_tokens(decode_utf8("value"))))), F.lit(0)).cast("long").alias("n_tokens"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
     )
@@ -123,7 +123,9 @@ def _run_stream(start, records_fn, **kw):
 
 
 def _message_stream(spark: SparkSession, tables_dir: str):
-    return lambda: record_stream(spark, tables_dir.rstrip("/"), glob="word_messages.parquet")
+    # As a pattern, the name stands for a single file as well as for a folder
+    # of part files; a stream takes a plain path for a folder only.
+    return lambda: record_stream(spark, f"{tables_dir.rstrip('/')}/word_messages.parque[t]")
 
 
 def message_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

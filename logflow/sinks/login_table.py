@@ -10,10 +10,13 @@ restart gives the same table as one ingest.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
+from logflow.plans.common import remove_own
 from logflow.sources.loginlog import LOGIN_FIELDS, file_day, split_login_lines
 
 TABLE_COLUMNS = LOGIN_FIELDS + ["day", "event_time", "file_name"]
@@ -47,19 +50,24 @@ def least_row_per_id(rows: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse raw lines (``file_name``, ``value``) into the typed table at
     ``table_path`` (Parquet, partitioned by day) and the rejected lines into
-    ``quarantine_path``.  Rerunning replaces both with the same content."""
+    ``quarantine_path``.  Rerunning replaces both with the same content.
+
+    Only ids and raw lines are shuffled; the one line that stays per id is
+    parsed after that."""
     good, bad = split_login_lines(lines)
+    kept = good.groupBy("id").agg(F.min(F.struct("file_name", "value")).alias("_r")).select("_r.*")
     # Rebalancing by day lets adaptive execution cut each day into
     # advisory-sized tasks, so every day gets a few full files instead of one
     # small file per shuffle partition.
-    rows = least_row_per_id(good).select(*TABLE_SCHEMA.fieldNames()).hint("rebalance", "day")
+    rows = split_login_lines(kept)[0].select(*TABLE_COLUMNS).hint("rebalance", "day")
     rows.write.mode("overwrite").partitionBy("day").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed login table in its column order."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*TABLE_COLUMNS)
+    schema = StructType([f for f in TABLE_SCHEMA.fields if f.name in TABLE_COLUMNS])
+    return spark.read.schema(schema).parquet(table_path).select(*TABLE_COLUMNS)
 
 
 def _committed(spark: SparkSession, commits_path: str) -> set[str]:
@@ -76,7 +84,15 @@ def _commit(spark: SparkSession, commits_path: str, batch: str) -> None:
     spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").json(commits_path)
 
 
-_LANDED = "_landed"
+UNDATED = "undated"
+
+
+def _applied_files(spark: SparkSession, table_dir: str, done: set[str]) -> DataFrame:
+    """Names of the log files that committed batches have taken in."""
+    paths = [f"{table_dir}/_files/{batch}" for batch in sorted(done)]
+    if not paths:
+        return spark.createDataFrame([], "file_name string")
+    return spark.read.schema("file_name string").parquet(*paths)
 
 
 def merge_batches(
@@ -85,41 +101,42 @@ def merge_batches(
     table_dir: str,
     stop_after: int | None = None,
 ) -> int:
-    """Apply the lines batch by batch, in ascending order of the date in
-    their file names, to the table under ``table_dir``.
-
-    The lines are first landed once, partitioned by batch date, so each batch
-    then reads only its own partition.  Every batch is parsed on its own and
-    written, typed rows and quarantined lines together, as one delta folder;
-    a commit marker follows.  Already committed batches are skipped, so a
-    rerun or a restart after a stop resumes at the first uncommitted batch.
+    """Apply the lines of new log files batch by batch, in ascending order of
+    the date in their file names, to the table under ``table_dir``.
+
+    A log file is new until a batch that holds it is committed, so every call
+    may pass the whole log: later days and files that arrive late for an
+    earlier date are taken in, and files already applied are not read into a
+    batch again.  Files without a date in their name form the last batch.
+
+    The new lines are landed once per call, partitioned by date, so each batch
+    reads only its own part; the landing folder is removed at the end.  Every
+    batch is parsed on its own and written, typed rows and quarantined lines
+    together, as one delta folder; a commit marker follows.  After a stop the
+    next call goes on with the first batch that was not committed.
     ``stop_after`` applies at most that many batches in this call.  Returns
     the number applied.
     """
     commits = f"{table_dir}/_commits"
-    landing = f"{table_dir}/_landing"
-    done = _committed(spark, commits)
-    if _LANDED not in done:
-        batched = lines.withColumn("batch", F.date_format(file_day("file_name"), "yyyy-MM-dd"))
-        landed_rows = batched.where(F.col("batch").isNotNull()).hint("rebalance", "batch")
-        landed_rows.write.mode("overwrite").partitionBy("batch").parquet(landing)
-        _commit(spark, commits, _LANDED)
+    call = uuid.uuid4().hex[:12]
+    landing = f"{table_dir}/_landing/{call}"
+    known = _applied_files(spark, table_dir, _committed(spark, commits))
+    date = F.coalesce(F.date_format(file_day("file_name"), "yyyy-MM-dd"), F.lit(UNDATED))
+    new = lines.select("file_name", "value").join(known.distinct(), "file_name", "left_anti")
+    new.withColumn("batch", date).hint("rebalance", "batch").write.partitionBy("batch").parquet(landing)
     landed = spark.read.schema("file_name string, value string, batch string").parquet(landing)
-    batches = sorted(r["batch"] for r in landed.select("batch").distinct().collect())
-    applied = 0
-    for batch in batches:
-        if batch in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        part = landed.where(F.col("batch") == batch).select("file_name", "value")
+    dates = sorted(r["batch"] for r in landed.select("batch").distinct().collect())[:stop_after]
+    for date in dates:
+        part = landed.where(F.col("batch") == date).select("file_name", "value")
         good, bad = split_login_lines(part)
         delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
         delta = delta.unionByName(bad, allowMissingColumns=True)
-        delta.write.mode("overwrite").parquet(f"{table_dir}/deltas/batch={batch}")
+        batch = f"{date}-{call}"
+        delta.write.parquet(f"{table_dir}/deltas/batch={batch}")
+        part.select("file_name").distinct().write.parquet(f"{table_dir}/_files/{batch}")
         _commit(spark, commits, batch)
-        applied += 1
-    return applied
+    remove_own(spark, landing)
+    return len(dates)
 
 
 def _bases(spark: SparkSession, table_dir: str) -> tuple[str | None, set[str]]:
@@ -141,7 +158,7 @@ def _rows(spark: SparkSession, table_dir: str) -> DataFrame | None:
     committed batch it does not hold."""
     schema = StructType(TABLE_SCHEMA.fields + [StructField("reason", StringType())])
     base, held = _bases(spark, table_dir)
-    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED and b not in held)
+    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b not in held)
     paths = [f"{table_dir}/deltas/batch={b}" for b in committed]
     if base is not None:
         paths.append(f"{table_dir}/base/base={base}")
@@ -171,7 +188,7 @@ def compact(spark: SparkSession, table_dir: str, base_id: str) -> None:
     """Fold every committed batch into a new base (one row per id plus the
     quarantine), so later reads combine the base with newer deltas only.
     ``base_id`` orders bases: a later compaction uses a greater id."""
-    committed = sorted(b for b in _committed(spark, f"{table_dir}/_commits") if b != _LANDED)
+    committed = sorted(_committed(spark, f"{table_dir}/_commits"))
     rows = _rows(spark, table_dir)
     if rows is None:
         return

@@ -43,25 +43,26 @@ def broker_stream(
     **options: str,
 ) -> DataFrame:
     """Subscribe to comma-separated ``topics``; rows have the record layout."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting_offsets)
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.load().select(*RECORD_SCHEMA.fieldNames())
+    settings = broker_options(bootstrap_servers, topics, starting_offsets, **options)
+    return spark.readStream.format("kafka").options(**settings).load().select(*RECORD_SCHEMA.fieldNames())
+
+
+def broker_options(bootstrap_servers: str, topics: str, starting_offsets: str = "latest", **options: str) -> dict[str, str]:
+    """What the subscription tells the source; ``options`` add to it or
+    override it."""
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topics,
+        "startingOffsets": starting_offsets,
+    } | options
 
 
-def record_stream(spark: SparkSession, path: str, max_files: int | None = None, glob: str | None = None) -> DataFrame:
-    """Stream the record files under ``path`` (optionally only names matching
-    ``glob``), oldest first, ``max_files`` per micro-batch."""
+def record_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Stream the record files under ``path`` (a folder or a pattern), oldest
+    first, ``max_files`` per micro-batch."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.plans.common import remove_own
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
@@ -103,13 +105,21 @@ def compact(spark: SparkSession, root: str, keys: list[str], schema: str) -> int
 
 def snapshot_writer(root: str, sample_rows: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function publishing each batch's full result as
-    the new snapshot (optionally printing ``sample_rows`` of it first)."""
+    the new snapshot (optionally printing ``sample_rows`` of it first).
+
+    The snapshot before it, written by the same run, is deleted once the new
+    one is committed, so ``root`` reads as one plain table."""
+    earlier: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if sample_rows:
             batch.show(sample_rows, truncate=False)
         batch.write.mode("overwrite").parquet(batch_path(root, batch_id))
         commit(batch.sparkSession, root, batch_id)
+        while earlier:
+            if (old := earlier.pop()) != batch_id:
+                remove_own(batch.sparkSession, batch_path(root, old))
+        earlier.append(batch_id)
 
     return write
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import collections
 import datetime as dt
 
@@ -18,7 +19,8 @@ def tokens(text: str | None) -> list[str]:
 
 
 def decode(b: bytes | None) -> str | None:
-    return None if b is None else bytes(b).decode("utf-8", "replace")
+    """UTF-8 with one mark for every invalid byte."""
+    return None if b is None else re.sub("[\udc80-\udcff]", "\ufffd", bytes(b).decode("utf-8", "surrogateescape"))
 
 
 def message_rows(path: str) -> list[dict]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logflow.functions import (
     chinese_day,
     decimal_double,
+    decode_utf8,
     epoch_millis,
     event_time,
     java_trim,
@@ -224,16 +225,33 @@ def test_latest_cells_and_write_back(spark):
 def test_registered_functions_in_sql(spark):
     from logflow.functions.sql import register_is_adult, register_log_day, register_name_length
 
-    # Made-up users for the test.
-    spark.createDataFrame([("Leo", 16), ("Marry", 21), ("Jack", 14), ("Tom", 18), (None, None)], "name string, age int").createOrReplaceTempView("users_for_test")
+    rows = [("a", 17), ("欧阳😀", 18), (None, None), ("", 19)]
+    spark.createDataFrame(rows, "name string, age int").createOrReplaceTempView("ages_at_the_limit")
     name_len, is_adult = register_name_length(spark), register_is_adult(spark)
-    rows = spark.sql(f"SELECT {name_len}(name) AS l, {is_adult}(age) AS a FROM users_for_test").collect()
-    assert [(r["l"], r["a"]) for r in rows] == [(3, False), (5, True), (4, False), (3, True), (None, None)]
-    adults = spark.sql(f"SELECT name FROM users_for_test WHERE {is_adult}(age)").collect()
-    assert [r["name"] for r in adults] == ["Marry", "Tom"]
+    got = spark.sql(f"SELECT {name_len}(name) AS l, {is_adult}(age) AS a FROM ages_at_the_limit").collect()
+    assert {tuple(r) for r in got} == {(1, False), (4, True), (None, None), (0, True)}
     day = register_log_day(spark)
-    got = spark.sql(f"SELECT {day}('2016年2月1日,星期一,10:01:37') AS d").first()["d"]
-    assert str(got) == "2016-02-01"
+    dates = ["2024年3月5日,x", "2024年03月05日", "2024年003月05日", "2024年3月005日", "24年3月5日", "2024年2月30日"]
+    got = [str(spark.sql(f"SELECT {day}('{d}') AS d").first()["d"]) for d in dates]
+    assert got == ["2024-03-05", "2024-03-05", "None", "None", "None", "None"]
+
+
+def test_days_take_one_or_two_digits(spark):
+    rows = [("2024年3月5日,星期二,13:01:37",), ("2024年003月05日,星期二,13:01:37",), ("2024年3月005日,星期二,13:01:37",)]
+    got = spark.createDataFrame(rows, "d string").select(chinese_day("d").cast("string"), event_time("d").cast("string"))
+    assert [tuple(r) for r in got.collect()] == [("2024-03-05", "2024-03-05 13:01:37"), (None, None), (None, None)]
+
+
+def test_every_invalid_byte_gives_one_mark(spark):
+    # Deliberately broken bytes, with the expected texts written by hand.
+    cases = [
+        (b"ok \xe4\xb8\xad", "ok 中"), (b"\xe4\xb8", "\ufffd\ufffd"), (b"a\xf0\x9f\x98b", "a\ufffd\ufffd\ufffdb"),
+        (b"\xff\xfe", "\ufffd\ufffd"), (b"\xc0\xaf\xe4\xb8\xad", "\ufffd\ufffd中"), (b"\xed\xa0\x80", "\ufffd" * 3), (b"", ""), (None, None),
+    ]
+    df = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(cases)], "i int, b binary")
+    got = df.select("i", decode_utf8("b").alias("t")).orderBy("i").collect()
+    assert [r["t"] for r in got] == [want for _, want in cases]
+
 
 
 def test_doubling_and_even_filter(spark):

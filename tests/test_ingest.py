@@ -82,3 +82,22 @@ def test_compaction_keeps_the_table(spark):
     login_table.compact(spark, f"{out}/m", "0002")
     assert _rows(login_table.read_merged(spark, f"{out}/m")) == want
     assert login_table.read_quarantine(spark, f"{out}/m").count() == 3
+
+
+def test_merge_takes_in_new_days_late_files_and_undated_files(spark):
+    # Made-up lines that arrive after the first merge: a new day, a late file
+    # for a day already merged, and a file without a date in its name.
+    later = [
+        ("gs001/2024-03-04/10.log", "9|2024年3月4日,星期一,10:00:00|9.9.9.9|eve|战士|女"),
+        ("gs000/2024-03-01/23.log", "1|2024年3月1日,星期五,10:00:09|1.1.1.1|ann|刺客|女"),
+        ("upload.log", "10|2024年3月4日,星期一,11:00:00|9.9.9.9|fay|战士|女"),
+        ("upload.log", "short"),
+    ]
+    out = tempfile.mkdtemp(prefix="later-")
+    everything = _lines(spark).union(spark.createDataFrame(later, "file_name string, value string"))
+    login_table.ingest(everything, f"{out}/t", f"{out}/q")
+    assert login_table.merge_batches(spark, _lines(spark), f"{out}/m") == 3
+    login_table.compact(spark, f"{out}/m", "0001")
+    assert login_table.merge_batches(spark, everything, f"{out}/m") == 3
+    assert _rows(login_table.read_merged(spark, f"{out}/m")) == _rows(login_table.read_table(spark, f"{out}/t"))
+    assert _rows(login_table.read_quarantine(spark, f"{out}/m")) == _rows(spark.read.parquet(f"{out}/q"))

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from logflow.operators.components import component_groups
+from logflow.operators.components import component_groups, linked_groups
 from logflow.operators.keyed import join_chain, ranked_top, sorted_list_by_key, sorted_with_position, sum_by_key
 from logflow.operators.sessions import sessions
 from logflow.operators.words import pair_lines, tokens, word_counts
@@ -15,43 +15,57 @@ from logflow.plans import logs, words
 from tests import brute
 
 
-def test_word_count_example(spark):
-    lines = spark.createDataFrame([("hello you",), ("hello me",), ("hello world",)], "value string")
+def test_word_count_keeps_case_tabs_and_empty_tokens(spark):
+    lines = spark.createDataFrame([("gg GG  gg",), ("a\tb gg ",), ("",), ("   ",), (None,)], "value string")
     got = {r["word"]: r["n"] for r in word_counts(lines).collect()}
-    assert got == {"hello": 3, "you": 1, "me": 1, "world": 1}
-    assert tokens(lines).count() == 6
-    assert sorted(r["line"] for r in pair_lines(word_counts(lines)).collect())[0] == "(hello,3)"
+    assert got == {"gg": 3, "GG": 1, "": 2, "a\tb": 1}
+    assert tokens(lines).count() == 7
+    assert "(gg,3)" in {r["line"] for r in pair_lines(word_counts(lines)).collect()}
 
 
-def test_keyed_examples(spark):
-    scores = spark.createDataFrame([("class1", 80), ("class2", 75), ("class1", 90), ("class2", 60)], "k string, v int")
-    assert {r["k"]: r["total"] for r in sum_by_key(scores, "k", "v").collect()} == {"class1": 170, "class2": 135}
+def test_keyed_sums_and_lists_with_ties_and_nulls(spark):
+    scores = spark.createDataFrame(
+        [("class_01", 7), ("class_01", 7), ("class_02", None), ("class_01", 0), (None, 5)], "k string, v int"
+    )
+    assert {r["k"]: r["total"] for r in sum_by_key(scores, "k", "v").collect()} == {"class_01": 14, "class_02": None, None: 5}
     lists = {r["k"]: r["l"] for r in sorted_list_by_key(scores, "k", "v", "l").collect()}
-    assert lists == {"class1": [80, 90], "class2": [60, 75]}
-    with_null = spark.createDataFrame([("k", 1), ("k", None), ("k", 1)], "k string, v int")
-    assert sorted_list_by_key(with_null, "k", "v", "l").first()["l"] == [None, 1, 1]
-
-
-def test_join_chain_and_null_keys(spark):
-    # Made-up students, scores and sexes for the test.
-    students = spark.createDataFrame([(1, "leo"), (2, "jack"), (3, "tom")], "id int, name string")
-    marks = spark.createDataFrame([(1, 100), (2, 90), (3, 60)], "id int, score int")
-    sexes = spark.createDataFrame([(1, "男"), (2, "女"), (3, "男")], "id int, sex string")
-    got = sorted(tuple(r) for r in join_chain([students, marks, sexes], "id").collect())
-    assert got == [(1, "leo", 100, "男"), (2, "jack", 90, "女"), (3, "tom", 60, "男")]
+    assert lists == {"class_01": [0, 7, 7], "class_02": [None], None: [5]}
+
+
+def test_join_chain_multiplies_repeated_keys(spark):
+    names = spark.createDataFrame([(11, "欧阳"), (11, "O'Neil"), (12, None), (14, "x")], "id int, name string")
+    marks = spark.createDataFrame([(11, 0), (11, 55), (12, 55), (13, 1)], "id int, score int")
+    sexes = spark.createDataFrame([(11, "女"), (12, ""), (14, "男")], "id int, sex string")
+    got = {tuple(r) for r in join_chain([names, marks, sexes], "id").collect()}
+    assert got == {
+        (11, "欧阳", 0, "女"), (11, "欧阳", 55, "女"), (11, "O'Neil", 0, "女"), (11, "O'Neil", 55, "女"), (12, None, 55, ""),
+    }
     a = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
     b = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k int")
     assert join_chain([a, b], "k").count() == 4
     assert join_chain([a, b], "k", null_safe=True).count() == 5
 
 
-def test_sorted_positions_and_top(spark):
-    df = spark.createDataFrame([(65, "leo"), (50, "tom"), (100, "marry"), (85, "jack")], "score int, name string")
-    ranked = sorted_with_position(df.repartition(3), [F.col("score").desc()])
-    assert [r["name"] for r in ranked.orderBy("pos").collect()] == ["marry", "jack", "leo", "tom"]
-    assert [r["pos"] for r in ranked.orderBy("pos").collect()] == [1, 2, 3, 4]
-    top = ranked_top(df, [F.col("score").desc()], 2)
-    assert [(r["rank"], r["name"]) for r in top.orderBy("rank").collect()] == [(1, "marry"), (2, "jack")]
+def test_sorted_positions_and_top_with_ties(spark):
+    df = spark.createDataFrame([(40, "d"), (40, "b"), (None, "n"), (99, "z")], "score int, tag string")
+    order = [F.col("score").desc_nulls_last(), F.col("tag").asc()]
+    ranked = sorted_with_position(df.repartition(3), order)
+    assert [(r["pos"], r["tag"]) for r in ranked.orderBy("pos").collect()] == [(1, "z"), (2, "b"), (3, "d"), (4, "n")]
+    assert [(r["rank"], r["tag"]) for r in ranked_top(df, order, 2).orderBy("rank").collect()] == [(1, "z"), (2, "b")]
+
+
+def test_positions_with_a_column_outside_the_sort_key(spark):
+    df = spark.range(0, 2_000_000, 1, 12).select((F.col("id") * 7919 % 500_000).alias("k"), F.uuid().alias("other"))
+    found = sorted_with_position(df, [F.col("k").asc()]).agg(F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(found) == (2_000_000, 1, 2_000_000)
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    hub = spark.range(1001, 1500).select(F.col("id").alias("a"), F.lit(1500).cast("long").alias("b"))
+    groups = linked_groups(chain.union(hub), "a", "b").groupBy("group").count().collect()
+    assert {(r["group"], r["count"]) for r in groups} == {(1, 400), (1001, 500)}
+    assert linked_groups(chain.limit(0), "a", "b").count() == 0
 
 
 def test_sessions_match_plain_python(spark):

@@ -155,3 +155,39 @@ def test_changelog_compaction_keeps_totals(spark):
     compact(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA)
     got = read_latest_per_key(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA).collect()
     assert {r["word"]: r["n"] for r in got} == brute.word_totals(rows)
+
+
+def test_message_jobs_read_a_file_and_a_folder_alike(spark):
+    from logflow.plans import words
+
+    jobs = [
+        words.message_word_totals, words.word_totals_snapshot, words.message_text_stream, words.message_token_stream,
+        words.hourly_chat_word_counts, words.message_dedup_word_totals,
+    ]
+    one, many = tempfile.mkdtemp(prefix="one-"), tempfile.mkdtemp(prefix="many-")
+    pq.write_table(pa.Table.from_pylist(_records(), ARROW_SCHEMA), f"{one}/word_messages.parquet")
+    _write_files(f"{many}/word_messages.parquet", _records(), 5)
+    for job in jobs:
+        rows = [sorted(map(str, job(spark, folder).collect())) for folder in (one, many)]
+        assert rows[0] and rows[0] == rows[1], job.__name__
+    totals = {tuple(r) for r in words.message_word_totals(spark, many).collect()}
+    sample = [tuple(r) for r in words.stream_state_console_sample(spark, many).collect()]
+    assert len(sample) == min(10, len(totals)) and set(sample) <= totals
+
+
+def test_published_snapshot_is_one_table(spark):
+    out = tempfile.mkdtemp(prefix="published-")
+    _write_files(f"{out}/in", _records(), 3)
+    _run(sw.start_word_snapshot(
+        record_stream(spark, f"{out}/in", max_files=1), checkpoint=f"{out}/c", published=f"{out}/p", trigger={"availableNow": True},
+    ))
+    words = spark.read.parquet(f"{out}/p").select("word")
+    assert words.count() == words.distinct().count() == len(brute.word_totals(_records()))
+
+
+def test_broker_subscription_options():
+    from logflow.sources.messages import broker_options
+
+    assert broker_options("a:9092,b:9092", "chat", failOnDataLoss="false") == {
+        "kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "chat", "startingOffsets": "latest", "failOnDataLoss": "false",
+    }
