@@ -7,9 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from logflow.plans import databases, logs, texts
+from logflow.plans import databases, logs
+from logflow.sinks.text import write_lines
 from logflow.sources import catalog
-from logflow.sources.text import read_lines
+from tests.oracle import assert_same
 
 
 def test_registering_leaves_an_existing_table_alone(spark):
@@ -49,3 +50,13 @@ def test_sample_has_ten_records_of_the_log(spark, sf_small):
     assert sample.count() == 10
     ids = spark.read.parquet(f"{sf_small}/login_log.parquet").select(F.substring_index("value", "|", 1).alias("id"))
     assert sample.select("id").join(ids, "id", "left_anti").count() == 0
+
+
+def test_warehouse_jobs_match_sql(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="warehouse-sql-")
+    catalog.create_database(spark, "matched", f"{folder}/db")
+    catalog.register_files(spark, "matched", "student", f"{sf_small}/student.parquet")
+    assert_same(databases.student_table(spark, "matched"), sf_small, databases.WAREHOUSE_STUDENTS_SQL)
+    lines = spark.read.parquet(f"{sf_small}/roster_lines.parquet")
+    write_lines(lines.select("file_name", "value"), f"{folder}/lines", partition_by="file_name")
+    assert_same(databases.load_roster(spark, f"{folder}/lines", "matched"), sf_small, databases.ROSTER_TABLE_SQL)
