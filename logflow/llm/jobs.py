@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm.columns import word_count
+from logflow.llm.columns import stored, word_count
 from logflow.llm.labelled import id_remainder, training_rows
 from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
@@ -54,8 +54,10 @@ MIX_SHARE = 1.5
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the mix takes each document (doc_id, size, source_size,
     target, taken), where ``taken`` counts words."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    mixed = mix(docs, word_count(F.col("text")), MIX_WEIGHTS, MIX_SHARE)
+    docs = read_table(spark, tables_dir, "documents")
+    # The result needs no texts, so they are measured once.
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
+    mixed = mix(sized, F.col("words"), MIX_WEIGHTS, MIX_SHARE)
     return mixed.select(
         "doc_id", "mixed.size", "mixed.source_size", "mixed.target",
         (F.col("mixed.size") * F.col("mixed.copies")).alias("taken"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logflow.llm.columns import even_draw, free_name, stored
 
 # Rank intervals per source.
-INTERVALS = 1 << 16
+INTERVALS = 1 << 12
 
 
 def source_targets(
@@ -93,7 +93,9 @@ def mix(
         )
 
     sized = docs.withColumn(name, F.struct(size.cast("long").alias("size"), weight.alias("weight")))
-    small = sized.select("doc_id", "source", F.col(name))
+    # Saved, since texts are costly to measure: they are read once here and once
+    # for the result.
+    small = stored(sized.select("doc_id", "source", F.col(name)), "mix-sizes")
     totals = small.groupBy("source").agg(
         F.sum(f"{name}.size").alias("source_size"),
         F.sum(F.col(f"{name}.size") * F.col(f"{name}.weight")).alias("weighted_size"),
