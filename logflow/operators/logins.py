@@ -298,3 +298,87 @@ def server_daily_counts(parsed: DataFrame) -> DataFrame:
         .groupBy(server_of("file_name").alias("server"), "day")
         .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("user_name").alias("n_users"))
     )
+
+
+def cohort_retention(parsed: DataFrame) -> DataFrame:
+    """Per first day of users and number of days after it: the users of that
+    cohort with a line on that day, and their share of the cohort."""
+    first = F.min("day").over(Window.partitionBy("user_name"))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("n_users"))).over(Window.partitionBy("first_day"))
+    return (
+        _user_days(parsed)
+        .withColumn("first_day", first)
+        .groupBy("first_day", F.datediff("day", "first_day").alias("days_after"))
+        .agg(F.count(F.lit(1)).alias("n_users"))
+        .withColumn("share", (F.col("n_users") / cohort).cast("double"))
+    )
+
+
+def rolling_users(parsed: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per day with lines: the distinct users of the last 1, 7 and 30 days.
+
+    A user counts from a day of theirs until the span has passed or their next
+    day takes over.  Each (user, day) pair therefore adds one and takes one away
+    again, and running totals over the days give exact counts without repeating
+    a pair for every day of a span.
+    """
+    following = F.lead("day").over(Window.partitionBy("user_name").orderBy("day"))
+    pairs = _user_days(parsed).withColumn("_next", following)
+    changes = F.array(
+        F.struct(F.col("day"), *[F.lit(1).alias(f"n{n}") for n in spans], F.lit(True).alias("seen")),
+        *[
+            F.struct(
+                F.least(F.date_add("day", span), "_next").alias("day"),
+                *[F.lit(-1 if n == span else 0).alias(f"n{n}") for n in spans],
+                F.lit(False).alias("seen"),
+            )
+            for span in spans
+        ],
+    )
+    # One row per calendar day.
+    daily = (
+        pairs.select(F.explode(changes).alias("_c"))
+        .select("_c.*")
+        .groupBy("day")
+        .agg(*[F.sum(f"n{n}").alias(f"n{n}") for n in spans], F.max("seen").alias("seen"))
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        daily.select("day", "seen", *[F.sum(f"n{n}").over(so_far).alias(f"n_{n}_day" + "s" * (n > 1)) for n in spans])
+        .where("seen")
+        .drop("seen")
+    )
+
+
+IPV4_PART = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# Ranges are looked up among those that touch the same block of addresses.
+RANGE_BLOCK = 4096
+
+
+def counts_by_country(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per country of the IPv4 address: lines and distinct users.
+
+    ``ranges`` has ``ip_from``, ``ip_to`` and ``country``; of several ranges
+    that hold an address the one with the greatest start counts.  Addresses
+    that are malformed or in no range have a null country.
+    """
+    parts = F.split("ip", "[.]")
+    number = sum((F.get(parts, i).cast("long") * 256 ** (3 - i) for i in range(4)), F.lit(0).cast("long"))
+    well_formed = F.col("ip").rlike(rf"^{IPV4_PART}(\.{IPV4_PART}){{3}}\z")
+    per_user = parsed.groupBy("ip", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    addresses = per_user.select("ip").distinct().where(well_formed).withColumn("number", number)
+    blocks = F.sequence(F.floor(F.col("ip_from") / RANGE_BLOCK), F.floor(F.col("ip_to") / RANGE_BLOCK))
+    known = (
+        addresses.withColumn("block", F.floor(F.col("number") / RANGE_BLOCK))
+        .join(ranges.where("ip_from <= ip_to").withColumn("block", F.explode(blocks)), "block")
+        .where(F.col("number").between(F.col("ip_from"), F.col("ip_to")))
+        .groupBy("ip")
+        .agg(F.max(F.struct("ip_from", "country"))["country"].alias("country"))
+    )
+    return (
+        per_user.join(known, "ip", "left")
+        .groupBy("country", "user_name")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("country")
+        .agg(F.sum("n").alias("n_lines"), F.count("user_name").alias("n_users"))
+    )

@@ -476,3 +476,53 @@ SERVER_DAILY_LOGIN_COUNTS_SQL = LOGIN_LINES_SQL + """
 SELECT split_part(file_name, '/', 1) AS server, day, count(*) AS n_lines, count(DISTINCT user_name) AS n_users
 FROM lines WHERE day IS NOT NULL GROUP BY 1, 2
 """
+
+
+def login_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each first day log in again after how many days."""
+    return logins.cohort_retention(_parsed(spark, tables_dir))
+
+
+LOGIN_COHORT_RETENTION_SQL = LOGIN_LINES_SQL + """
+, seen AS (SELECT DISTINCT user_name, day FROM lines WHERE day IS NOT NULL)
+, firsts AS (SELECT user_name, min(day) AS first_day FROM seen GROUP BY user_name)
+, sizes AS (SELECT first_day, count(*) AS size FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(date_diff('day', first_day, day) AS INTEGER) AS days_after, count(*) AS n_users,
+       count(*) / any_value(size) AS share
+FROM seen JOIN firsts USING (user_name) JOIN sizes USING (first_day) GROUP BY 1, 2
+"""
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active users on every day of the log."""
+    return logins.rolling_users(_parsed(spark, tables_dir))
+
+
+ROLLING_ACTIVE_USERS_SQL = LOGIN_LINES_SQL + """
+, seen AS (SELECT DISTINCT user_name, day FROM lines WHERE day IS NOT NULL)
+, days AS (SELECT DISTINCT day FROM seen)
+SELECT d.day, count(DISTINCT user_name) FILTER (s.day = d.day) AS n_1_day,
+       count(DISTINCT user_name) FILTER (s.day > d.day - 7) AS n_7_days,
+       count(DISTINCT user_name) FILTER (s.day > d.day - 30) AS n_30_days
+FROM days d JOIN seen s ON s.day <= d.day GROUP BY d.day
+"""
+
+
+def login_ip_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login lines and distinct users per country of the IP address."""
+    return logins.counts_by_country(_parsed(spark, tables_dir), read_table(spark, tables_dir, "ip_country"))
+
+
+LOGIN_IP_COUNTRY_COUNTS_SQL = LOGIN_LINES_SQL + r"""
+, ips AS (
+  SELECT DISTINCT ip, string_split(ip, '.') AS p FROM lines WHERE regexp_full_match(ip, '[0-9]{1,3}([.][0-9]{1,3}){3}')
+), numbers AS (
+  SELECT ip, ((p[1]::BIGINT * 256 + p[2]::BIGINT) * 256 + p[3]::BIGINT) * 256 + p[4]::BIGINT AS n FROM ips
+  WHERE greatest(p[1]::INT, p[2]::INT, p[3]::INT, p[4]::INT) <= 255
+), found AS (
+  SELECT ip, (array_agg(country ORDER BY ip_from DESC))[1] AS country
+  FROM numbers JOIN ip_country ON n BETWEEN ip_from AND ip_to GROUP BY ip
+)
+SELECT country, count(*) AS n_lines, count(DISTINCT user_name) AS n_users
+FROM lines LEFT JOIN found USING (ip) GROUP BY country
+"""
