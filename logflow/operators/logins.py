@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions import java_trim
 from logflow.operators.keyed import evaluate_once, lookup_join, ranked_top
+from logflow.operators.sessions import with_neighbour
 
 
 def _iso_day(day: str | dt.date) -> Column:
@@ -355,30 +356,84 @@ IPV4_PART = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 RANGE_BLOCK = 4096
 
 
-def counts_by_country(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per country of the IPv4 address: lines and distinct users.
+def address_countries(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(ip, country) of the distinct IPv4 addresses in ``addresses.ip`` that
+    lie in a range.
 
     ``ranges`` has ``ip_from``, ``ip_to`` and ``country``; of several ranges
-    that hold an address the one with the greatest start counts.  Addresses
-    that are malformed or in no range have a null country.
+    that hold an address the one with the greatest start counts, also where
+    its country is null.
     """
     parts = F.split("ip", "[.]")
     number = sum((F.get(parts, i).cast("long") * 256 ** (3 - i) for i in range(4)), F.lit(0).cast("long"))
     well_formed = F.col("ip").rlike(rf"^{IPV4_PART}(\.{IPV4_PART}){{3}}\z")
-    per_user = parsed.groupBy("ip", "user_name").agg(F.count(F.lit(1)).alias("n"))
-    addresses = per_user.select("ip").distinct().where(well_formed).withColumn("number", number)
+    numbered = addresses.select("ip").distinct().where(well_formed).withColumn("number", number)
     blocks = F.sequence(F.floor(F.col("ip_from") / RANGE_BLOCK), F.floor(F.col("ip_to") / RANGE_BLOCK))
-    known = (
-        addresses.withColumn("block", F.floor(F.col("number") / RANGE_BLOCK))
+    return (
+        numbered.withColumn("block", F.floor(F.col("number") / RANGE_BLOCK))
         .join(ranges.where("ip_from <= ip_to").withColumn("block", F.explode(blocks)), "block")
         .where(F.col("number").between(F.col("ip_from"), F.col("ip_to")))
         .groupBy("ip")
         .agg(F.max(F.struct("ip_from", "country"))["country"].alias("country"))
     )
+
+
+def counts_by_country(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per country of the IPv4 address (see ``address_countries``): lines and
+    distinct users.  Addresses that are malformed or in no range have a null
+    country."""
+    per_user = parsed.groupBy("ip", "user_name").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_user.join(known, "ip", "left")
+        per_user.join(address_countries(per_user, ranges), "ip", "left")
         .groupBy("country", "user_name")
         .agg(F.sum("n").alias("n"))
         .groupBy("country")
         .agg(F.sum("n").alias("n_lines"), F.count("user_name").alias("n_users"))
     )
+
+
+def country_changes(parsed: DataFrame, ranges: DataFrame, within_minutes: int = 60) -> DataFrame:
+    """Users with a login from one country at most ``within_minutes`` after,
+    or at the time of, a login from another: the number of such logins and
+    their first and last time.
+
+    A login is a distinct (user, time, country).  Times are cut into spans of
+    ``within_minutes``, and each also joins the span after its own, where it
+    only serves as the past of others.  No window then holds more rows than
+    two spans have seconds, however busy the user.
+    """
+    span = 60 * within_minutes
+    known = address_countries(parsed, ranges).where(F.col("country").isNotNull())
+    events = evaluate_once(parsed, ["user_name", "event_time", "ip"]).where(F.col("event_time").isNotNull())
+    moments = (
+        events.distinct()
+        .join(known, "ip")
+        .groupBy("user_name", "event_time")
+        .agg(F.min("country").alias("least"), F.max("country").alias("greatest"), F.count_distinct("country").alias("n"))
+        .withColumn("second", F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_time")))
+    )
+    own = F.floor(F.col("second") / max(span, 1))
+    recent = Window.partitionBy("user_name", "span").orderBy("second").rangeBetween(-span, 0)
+    return (
+        moments.withColumn("own", own)
+        .withColumn("span", F.explode(F.array(F.col("own"), F.col("own") + 1)))
+        .withColumn("suspect", F.min("least").over(recent) < F.max("greatest").over(recent))
+        .where(F.col("suspect") & (F.col("span") == F.col("own")))
+        .groupBy("user_name")
+        .agg(F.sum("n").alias("n_suspect"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+    )
+
+
+def profession_periods(parsed: DataFrame) -> DataFrame:
+    """Each user's professions over time: one row per period in which the
+    user's logins show the same ``zhiye``, from its first login
+    (``valid_from``) to the first login of the next period (``valid_to``, null
+    for the last).  Of several values at one time the greatest counts."""
+    timed = evaluate_once(parsed, ["user_name", "event_time", "zhiye"]).where(F.col("event_time").isNotNull())
+    values = timed.groupBy("user_name", "event_time").agg(F.max("zhiye").alias("zhiye"))
+    starts = with_neighbour(values, "user_name", "event_time", "zhiye", "before").where(
+        ~F.col("before").eqNullSafe(F.col("zhiye"))
+    )
+    return with_neighbour(starts, "user_name", "event_time", "event_time", "valid_to", following=True).select(
+        "user_name", "zhiye", F.col("event_time").alias("valid_from"), "valid_to"
+    )

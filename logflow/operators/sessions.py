@@ -12,13 +12,12 @@ events take their session by their time afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.operators.keyed import evaluate_once
 
 
-
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -93,3 +92,29 @@ def sessions(
         F.max(time).alias("session_end"),
         F.count_distinct(event_id).alias("n_events"),
     ).drop("_session")
+
+
+def with_neighbour(
+    rows: DataFrame, user: str, time: str, value: str, name: str, following: bool = False, bucket_seconds: int = 3600
+) -> DataFrame:
+    """``rows`` with the column ``name``: ``value`` of the user's row just
+    before, or with ``following`` just after; null where there is none.
+
+    Times must be distinct within a user, and values not null.  As in
+    ``sessions``, rows are ordered within (user, bucket) only, and the first row
+    of a bucket takes its neighbour from a summary of the user's buckets.
+    """
+    seconds = F.timestamp_diff("SECOND", _epoch(), F.col(time))
+    bucketed = rows.withColumn("_b", F.floor(seconds / bucket_seconds))
+    nearest = F.min_by(value, time) if following else F.max_by(value, time)
+
+    def order(column: str) -> Column:
+        return F.col(column).desc() if following else F.col(column).asc()
+
+    edges = (
+        bucketed.groupBy(user, "_b")
+        .agg(nearest.alias("_edge"))
+        .withColumn("_edge", F.lag("_edge").over(Window.partitionBy(user).orderBy(order("_b"))))
+    )
+    beside = F.lag(value).over(Window.partitionBy(user, "_b").orderBy(order(time)))
+    return bucketed.join(edges, [user, "_b"]).withColumn(name, F.coalesce(beside, "_edge")).drop("_b", "_edge")

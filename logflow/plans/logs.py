@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.functions import epoch_millis
+from logflow.functions.pseudonyms import pseudonym
 from logflow.functions.sql import register_log_day
 from logflow.operators import logins
 from logflow.operators.components import component_groups
 from logflow.operators.sessions import sessions
 from logflow.plans.common import read_table, run_dir
 from logflow.sinks import login_table
-from logflow.sources.loginlog import LOGIN_FIELDS, file_day, parse_login_lines, quarantine_reason
+from logflow.sinks.text import write_lines
+from logflow.sources.loginlog import LOGIN_FIELDS, daily_file, file_day, parse_login_lines, quarantine_reason
+from logflow.sources.text import read_lines
 
 REPORT_DAY = "2024-03-05"
 RANGE_START_MS = 1709337600000  # 2024-03-02 00:00 UTC
@@ -508,12 +511,8 @@ FROM days d JOIN seen s ON s.day <= d.day GROUP BY d.day
 """
 
 
-def login_ip_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Login lines and distinct users per country of the IP address."""
-    return logins.counts_by_country(_parsed(spark, tables_dir), read_table(spark, tables_dir, "ip_country"))
-
-
-LOGIN_IP_COUNTRY_COUNTS_SQL = LOGIN_LINES_SQL + r"""
+# DuckDB: the country of every address in a range, after LOGIN_LINES_SQL.
+ADDRESS_COUNTRIES_SQL = r"""
 , ips AS (
   SELECT DISTINCT ip, string_split(ip, '.') AS p FROM lines WHERE regexp_full_match(ip, '[0-9]{1,3}([.][0-9]{1,3}){3}')
 ), numbers AS (
@@ -523,6 +522,80 @@ LOGIN_IP_COUNTRY_COUNTS_SQL = LOGIN_LINES_SQL + r"""
   SELECT ip, (array_agg(country ORDER BY ip_from DESC))[1] AS country
   FROM numbers JOIN ip_country ON n BETWEEN ip_from AND ip_to GROUP BY ip
 )
+"""
+
+
+def login_ip_country_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login lines and distinct users per country of the IP address."""
+    return logins.counts_by_country(_parsed(spark, tables_dir), read_table(spark, tables_dir, "ip_country"))
+
+
+LOGIN_IP_COUNTRY_COUNTS_SQL = LOGIN_LINES_SQL + ADDRESS_COUNTRIES_SQL + """
 SELECT country, count(*) AS n_lines, count(DISTINCT user_name) AS n_users
 FROM lines LEFT JOIN found USING (ip) GROUP BY country
 """
+
+
+def country_change_logins(spark: SparkSession, tables_dir: str, within_minutes: int = 60) -> DataFrame:
+    """Users who log in from two countries within an hour: a sign of a shared
+    or stolen account."""
+    ranges = read_table(spark, tables_dir, "ip_country")
+    return logins.country_changes(_parsed(spark, tables_dir), ranges, within_minutes)
+
+
+COUNTRY_CHANGE_LOGINS_SQL = LOGIN_LINES_SQL + ADDRESS_COUNTRIES_SQL + """
+, events AS (
+  SELECT DISTINCT user_name, event_time, country FROM lines JOIN found USING (ip)
+  WHERE event_time IS NOT NULL AND country IS NOT NULL
+)
+SELECT user_name, count(*) AS n_suspect, min(event_time) AS first_time, max(event_time) AS last_time
+FROM events e
+WHERE EXISTS (
+  SELECT 1 FROM events p WHERE p.user_name = e.user_name AND p.country <> e.country
+  AND p.event_time <= e.event_time AND p.event_time >= e.event_time - INTERVAL 60 MINUTE
+)
+GROUP BY user_name
+"""
+
+
+def user_profession_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's professions with the period in which each held, for reports
+    as of a past time."""
+    return logins.profession_periods(_parsed(spark, tables_dir))
+
+
+USER_PROFESSION_HISTORY_SQL = LOGIN_LINES_SQL + """
+, moments AS (
+  SELECT user_name, event_time, max(zhiye) AS zhiye FROM lines WHERE event_time IS NOT NULL GROUP BY ALL
+), changes AS (
+  SELECT *, lag(zhiye) OVER (PARTITION BY user_name ORDER BY event_time) AS before FROM moments
+)
+SELECT user_name, zhiye, event_time AS valid_from,
+       lead(event_time) OVER (PARTITION BY user_name ORDER BY event_time) AS valid_to
+FROM changes WHERE before IS DISTINCT FROM zhiye
+"""
+
+
+def login_log_daily_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly log files merged into one text file per server and day, every
+    line kept as it is; returns the lines of the merged files."""
+    out = f"{run_dir(spark, 'login_log_daily_compaction')}/logs"
+    lines = _lines(spark, tables_dir).select(daily_file("file_name").alias("file_name"), "value")
+    write_lines(lines, out, single_file=True, partition_by="file_name")
+    return read_lines(spark, out, partitioned_by="file_name").select("file_name", "value")
+
+
+LOGIN_LOG_DAILY_COMPACTION_SQL = r"""
+SELECT regexp_replace(file_name, '^([^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2})/[0-9]{2}[.]log$', '\1.log') AS file_name, value
+FROM login_log
+"""
+
+
+def login_log_pseudonymised_export(spark: SparkSession, tables_dir: str, secret: str) -> DataFrame:
+    """The login log for outside analysts: every well-formed line, with user
+    names and addresses replaced by pseudonyms that stay the same as long as
+    ``secret`` does.  Returns the exported rows."""
+    out = f"{run_dir(spark, 'login_log_pseudonymised_export')}/logins"
+    hidden = {name: pseudonym(name, secret, name) for name in ("ip", "user_name")}
+    parse_login_lines(_lines(spark, tables_dir), with_times=False).select(*LOGIN_FIELDS).withColumns(hidden).write.parquet(out)
+    return spark.read.parquet(out)

@@ -76,6 +76,13 @@ def split_login_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def daily_file(file_name: Column | str = "file_name") -> Column:
+    """The daily log that an hourly one belongs to: ``gs001/2024-03-05/13.log``
+    gives ``gs001/2024-03-05.log``.  Other names stay as they are."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.regexp_replace(c, r"^([^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2})/[0-9]{2}\.log\z", "$1.log")
+
+
 def file_day(file_name: Column | str = "file_name") -> Column:
     """The date in the second ``/``-separated part of a log file name
     (``gs001/2024-03-05/13.log`` gives 2024-03-05); null when absent."""
