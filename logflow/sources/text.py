@@ -9,6 +9,9 @@ nulls that the acceptance filter then rejects, never an out-of-range error.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,27 +120,33 @@ def people_rejects(lines: DataFrame) -> DataFrame:
 
 def decode_gbk(c: Column | str) -> Column:
     """GBK bytes to text; a byte that cannot start or complete a character
-    becomes U+FFFD.  Needs ``enable_legacy_charsets`` on the session."""
+    becomes U+FFFD.  Select it inside ``legacy_charsets``."""
     return F.decode(F.col(c) if isinstance(c, str) else c, "GBK")
 
 
-def enable_legacy_charsets(spark: SparkSession) -> None:
-    """Allow Java charsets such as GBK in ``decode`` and replace malformed
-    bytes instead of failing.  Both are runtime session settings."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+@contextmanager
+def legacy_charsets(spark: SparkSession) -> Iterator[None]:
+    """Allow Java charsets such as GBK in ``decode``, and replace malformed
+    bytes instead of failing, for columns selected inside the block.  They keep
+    this behaviour; the session's settings are restored."""
+    names = ["spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def parse_gbk_users(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """GBK ``id,name,sex,content`` lines: decoded before splitting, the line
     trimmed, four comma fields, no quoting; ``id`` a decimal read as double.
     Further fields are dropped."""
-    spark = lines.sparkSession
-    enable_legacy_charsets(spark)
-    text = java_trim(decode_gbk("value"))
-    staged = lines.select(split_fields(text, ",").alias("_f")).withColumn(
-        "_id", decimal_double(java_trim(F.get(F.col("_f"), 0)))
-    )
+    with legacy_charsets(lines.sparkSession):
+        fields = lines.select(split_fields(java_trim(decode_gbk("value")), ",").alias("_f"))
+    staged = fields.withColumn("_id", decimal_double(java_trim(F.get(F.col("_f"), 0))))
     staged = _accept(staged, (F.size("_f") >= 4) & F.col("_id").isNotNull(), on_error, "user")
     return staged.select(
         F.col("_id").alias("id"),

@@ -9,6 +9,7 @@ import re
 import pyarrow.parquet as pq
 
 from logflow.plans import texts
+from logflow.sources.text import parse_gbk_users
 
 
 def _gbk_rows(tables_dir):
@@ -47,3 +48,13 @@ def test_gbk_lines_round_trip(spark, sf_small):
     clean = collections.Counter((r["file_name"], r["line"].encode("gbk")) for r in got if "�" not in r["line"])
     assert all(originals[k] >= n for k, n in clean.items())
     assert sum(clean.values()) >= len(rows) - 100
+
+
+def test_reading_gbk_leaves_the_session_as_it_was(spark):
+    setting = "spark.sql.legacy.javaCharsets"
+    before = spark.conf.get(setting)
+    # A made-up line with a byte pair that is no character.
+    lines = spark.createDataFrame([("7,李雷,男,".encode("gbk") + b"ok\xff\xff",)], "value binary")
+    users = parse_gbk_users(lines)
+    assert spark.conf.get(setting) == before
+    assert [tuple(r) for r in users.where("id > 1").collect()] == [(7.0, "李雷", "男", "ok\ufffd\ufffd")]

@@ -191,3 +191,18 @@ def test_broker_subscription_options():
     assert broker_options("a:9092,b:9092", "chat", failOnDataLoss="false") == {
         "kafka.bootstrap.servers": "a:9092,b:9092", "subscribe": "chat", "startingOffsets": "latest", "failOnDataLoss": "false",
     }
+
+
+def test_default_trigger_takes_in_files_as_they_arrive(spark):
+    rows = _records()
+    base = tempfile.mkdtemp(prefix="stream-")
+    _write_files(f"{base}/in", rows[:4], 4)
+    query = sw.start_word_totals(record_stream(spark, f"{base}/in"), f"{base}/ck", f"{base}/out")
+    try:
+        query.processAllAvailable()
+        pq.write_table(pa.Table.from_pylist(rows[4:], ARROW_SCHEMA), f"{base}/in/later.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_latest_per_key(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA).collect()
+    assert {r["word"]: r["n"] for r in got} == brute.word_totals(rows)
