@@ -21,9 +21,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -35,6 +35,7 @@ from logflow.llm.columns import free_name, stored
 CHUNK = 1 << 16  # code points of a chunk; longer texts are split
 WORD = re.compile(r" *[^ ]+| +")
 REMEMBERED = 1 << 17
+TOGETHER = 64  # texts whose ids a task holds before it hands them on
 NEVER = -np.inf
 
 
@@ -210,6 +211,14 @@ def boundary_states(matrices: np.ndarray) -> np.ndarray:
     return states
 
 
+def id_lists(found: Iterator[np.ndarray], total: int) -> Iterator[pa.Array]:
+    """``total`` id arrays as Arrow lists, a few at a time."""
+    for begin in range(0, total, TOGETHER):
+        part = list(islice(found, min(TOGETHER, total - begin)))
+        ends = np.cumsum([0, *map(len, part)], dtype=np.int32)
+        yield pa.ListArray.from_arrays(ends, np.concatenate(part))
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the column ``pieces``, the ids of each text.
 
@@ -220,9 +229,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # Spark sends the vocabulary to each executor once.
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from id_lists((shared.value.encode(t.as_py()) for t in texts), len(texts))
 
     short = F.length(text) < CHUNK
     encoded = docs.where(short).withColumn("pieces", whole(text))
@@ -244,8 +254,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist()
-            found = [chunk_paths(shared.value, r["text"], r["size"]).tobytes() for r in rows]
+            rows = zip(batch.column("text"), batch.column("size"), strict=True)
+            found = [chunk_paths(shared.value, text.as_py(), size.as_py()).tobytes() for text, size in rows]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("chunk"), pa.array(found, pa.binary())], names=["key", "chunk", "paths"]
             )
@@ -264,10 +274,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .applyInArrow(scan, "key string, chunk int, enter long, leave long")
     )
 
-    @F.pandas_udf("array<int>")
-    def traced(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.Series:
-        cut = (t[a:b] for t, a, b in zip(texts, begins, ends, strict=True))
-        return pd.Series([shared.value.cut(t) for t in cut], dtype=object)
+    @F.arrow_udf("array<int>")
+    def traced(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, begins, ends in batches:
+            cuts = zip(texts, begins, ends, strict=True)
+            yield from id_lists((shared.value.cut(t.as_py()[a.as_py() : b.as_py()]) for t, a, b in cuts), len(texts))
 
     parts = chunks.join(states, ["key", "chunk"]).select(
         "key", "chunk", traced("text", "enter", F.col("size") + F.col("leave")).alias("ids")
@@ -283,8 +294,8 @@ def decoder(model_file: str):
     spelled = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
     data = spelled | {i: piece.encode() for piece, (i, _) in vocabulary.pieces.items()}
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(map(data.__getitem__, row))[1:].decode(errors="replace") for row in ids])
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array([b"".join(map(data.__getitem__, row.as_py()))[1:].decode(errors="replace") for row in ids], pa.string())
 
     return decode
