@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +112,8 @@ def fit_quality(training: DataFrame) -> LinearModel:
 def quality_score(model: LinearModel, text: Column) -> Column:
     """The model's score of each text, 0 to 1; null and empty texts too."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score((t or "").encode()) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(data) for data in text_bytes(texts)], pa.float64())
 
     return score(text)
