@@ -1,14 +1,16 @@
 """Find credentials in texts: known formats, and strings too random to be text.
 
 Known formats are matched by pattern.  Any other long run of key characters is
-tested for randomness.  Its encoding is inferred first (hexadecimal, base32 or
-base64), which fixes the alphabet; then three tests ask how surely it is not
-ordinary text: whether characters are used evenly (chi-squared), whether
-letter cases and digits alternate as they would by chance (runs), and whether
-neighbouring characters are unrelated (serial correlation).  A string is as
-doubtful as its weakest test.  The share of false finds is then controlled
-over the whole table, apart for each band of lengths, since short strings can
-never be as certain as long ones.
+tested for randomness.  Its encoding is inferred first (hexadecimal, base32,
+letters of one case with digits, or base64), which fixes the alphabet.  Then
+its likelihood as ordinary text is divided by its likelihood as random
+characters of that alphabet.  Three things tell them apart: how often each
+letter is used, how often letter case and digits change, and how a letter
+depends on the one before it.  They enter one ratio, so weak signs add up.
+Ordinary text has a ratio of r or less with probability r at most, which makes
+the ratio a p-value.  The share of false finds is then controlled over the
+whole table, apart for each band of lengths, since short strings can never be
+as certain as long ones.
 
 Everything is built from column expressions.  Positions count code points and
 the end is exclusive.
@@ -16,6 +18,9 @@ the end is exclusive.
 
 from __future__ import annotations
 
+from math import log2, log10
+from string import ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +35,28 @@ HEX_STRING = r"[0-9a-f]{24,}+"
 KEY_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 KINDS = ["assign", "access", "hex", "random"]
 
-# Per encoding: pattern, alphabet, and how ordinary text differs from chance at
-# least: the excess of character repeats, and the share of neighbours of
-# different class (lower case, upper case, digit, other) that it stays below.
+# Per encoding: pattern, size of the alphabet, and whether it is of one case
+# without separators.
 ENCODINGS = [
-    (r"^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdefABCDEF", 16, 0.5, 0.25),
-    (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32, 0.8, 0.1),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 64, 2.0, 0.3),
+    (r"^([0-9a-f]+|[0-9A-F]+)$", 16, True),
+    (r"^[A-Z2-7]+$", 32, True),
+    (r"^([0-9a-z]+|[0-9A-Z]+)$", 36, True),
+    (r"", 64, False),
+]
+# Ordinary text in bits (-log2 of a probability), measured on long words, names
+# and paths in program sources and manuals.  Rows: the class of the character
+# before (lower case, upper case, digit, separator or start); columns: the next.
+CLASS_BITS = [(0.3, 6.6, 4.9, 2.7), (2.0, 0.6, 6.8, 3.4), (2.0, 9.6, 0.4, 5.9), (0.3, 4.2, 3.3, 6.0)]
+ONE_CASE_BITS = [(0.0, 9.9, 6.5, 9.9), (9.9, 0.0, 6.5, 9.9), (3.0, 3.0, 0.2, 9.9), (0.1, 0.1, 5.0, 9.9)]
+# Letters a to z in English, French, German and Spanish, each language counting
+# the same: after no letter, after a vowel, and after a consonant.
+VOWELS = "aeiouy"
+LETTER_BITS = [
+    (3.7, 4.9, 4.0, 3.3, 3.9, 4.7, 5.4, 5.8, 4.4, 7.5, 6.1, 4.2, 4.8, 4.4, 4.9, 4.2, 7.3, 5.0, 3.3, 4.2, 5.0, 5.4, 5.5, 7.7, 7.4, 6.8),
+    (5.6, 5.3, 4.2, 4.5, 4.8, 5.7, 5.4, 7.2, 5.2, 7.6, 6.9, 3.9, 4.4, 2.5, 5.2, 5.3, 7.4, 2.9, 3.3, 3.8, 5.3, 6.1, 7.5, 6.6, 7.7, 7.4),
+    (3.0, 7.0, 5.6, 5.5, 2.1, 6.9, 5.8, 4.7, 3.1, 8.4, 7.1, 5.1, 6.5, 6.4, 3.2, 5.9, 9.0, 4.8, 4.8, 3.8, 4.3, 7.8, 7.8, 9.2, 6.6, 7.7),
 ]
-ORDINARY_CORRELATION = 0.7
+KEY_CHARACTERS = ascii_lowercase + ascii_uppercase + digits + "+/-_"
 LENGTH_BANDS = [32, 64, 128]
 FALSE_SHARE = 0.01
 DECIBELS = 200  # p-values are counted in tenths of a power of ten, down to 1e-20
@@ -81,47 +99,47 @@ def known_spans(text: Column) -> Column:
     return F.concat(assigned, matches(text, ACCESS_KEY, 1), matches(text, HEX_STRING, 2))
 
 
-def below(z: Column) -> Column:
-    """Probability that a standard normal value lies below ``z``."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
+def character_class(c: str) -> int:
+    """Row and column of ``c`` in CLASS_BITS."""
+    return 0 if c in ascii_lowercase else 1 if c in ascii_uppercase else 2 if c in digits else 3
 
 
-def doubt(found: Column) -> Column:
-    """The largest of three p-values, each for the hypothesis that a string is
-    ordinary text in one respect."""
-    bare = F.rtrim(found, F.lit("="))
+def ordinary_bits(classes: list[tuple[float, ...]]) -> list[float]:
+    """Bits of each key character after each other one and, in the last row,
+    at the start."""
+
+    def bits(before: str, c: str) -> float:
+        kind = character_class(c)
+        changed = classes[character_class(before)][kind]
+        if kind > 1:
+            return changed + log2(10 if kind == 2 else 4)
+        row = 0 if character_class(before) > 1 else 1 if before.lower() in VOWELS else 2
+        return changed + LETTER_BITS[row][ord(c.lower()) - ord("a")]
+
+    return [bits(before, c) for before in [*KEY_CHARACTERS, "-"] for c in KEY_CHARACTERS]
 
-    def tests(alphabet: str, letters: int, repeats: float, switches: float):
-        def of(s: Column) -> Column:
-            n = F.length(s).cast("double")
-            chars = F.split(s, "")
-            squares = F.aggregate(
-                F.array_distinct(chars), F.lit(0.0),
-                lambda total, c: total + F.pow(n - F.length(F.replace(s, c, F.lit(""))), F.lit(2)),
-            )
-            uneven = letters * squares / n - n
-            usual = letters - 1 + n * repeats
-            even = below((uneven - usual) / F.sqrt(2 * (letters - 1) + 4 * n * repeats))
-            changes = F.regexp_count(s, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1
-            mixed = below(((n - 1) * switches - changes) / F.sqrt((n - 1) * switches * (1 - switches)))
-            codes = F.transform(chars, lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-            related = named(codes, lambda x: named(
-                F.aggregate(x, F.lit(0.0), lambda t, v: t + v) / n,
-                lambda mean: F.abs(
-                    F.aggregate(
-                        F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1),
-                                   lambda a, b: (a - mean) * (b - mean)),
-                        F.lit(0.0), lambda t, v: t + v,
-                    ) / F.greatest(F.aggregate(x, F.lit(0.0), lambda t, v: t + (v - mean) * (v - mean)), F.lit(1e-9))
-                ),
-            ))
-            return F.greatest(even, mixed, below((related - ORDINARY_CORRELATION) * F.sqrt(n)))
+
+def certainty(found: Column) -> Column:
+    """Bits by which a string is likelier as random characters of its encoding
+    than as ordinary text."""
+    n = len(KEY_CHARACTERS)
+
+    def surplus(size: int, one_case: bool):
+        bits = ordinary_bits(ONE_CASE_BITS if one_case else CLASS_BITS)
+        # One text, since thousands of literals would slow down planning.
+        table = F.split(F.lit(" ".join(f"{b:.4f}" for b in bits)), " ").cast("array<double>")
+
+        def of(places: Column) -> Column:
+            each = F.transform(places, lambda c, i: F.get(table, F.coalesce(F.get(places, i - 1), F.lit(n)) * n + c))
+            return F.aggregate(each, F.lit(0.0), lambda total, bits: total + bits - log2(size))
 
         return of
 
+    bare = F.rtrim(found, F.lit("="))
+    places = F.transform(F.split(bare, ""), lambda c: F.instr(F.lit(KEY_CHARACTERS), c) - 1)
     result = None
     for pattern, *figures in ENCODINGS:
-        value = named(bare, tests(*figures))
+        value = named(places, surplus(*figures))
         condition = F.regexp_like(bare, F.lit(pattern))
         result = F.when(condition, value) if result is None else result.when(condition, value)
     return result
@@ -141,7 +159,7 @@ def random_strings(text: Column, known: Column) -> Column:
     )
     return F.transform(loose, lambda hit: F.struct(
         hit.alias("hit"),
-        F.least(F.floor(-10 * F.log10(F.greatest(doubt(hit["found"]), F.lit(1e-30)))), F.lit(DECIBELS)).cast("int").alias("decibels"),
+        F.greatest(F.lit(0), F.least(F.floor(certainty(hit["found"]) * 10 * log10(2)), F.lit(DECIBELS))).cast("int").alias("decibels"),
         band(hit["found"]).alias("band"),
     ))
 

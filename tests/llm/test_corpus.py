@@ -194,6 +194,27 @@ def test_secrets_known_and_random(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+def test_random_keys_of_every_encoding_among_long_words(spark):
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = {
+        "hex": digits + "ABCDEF", "base32": upper + "234567", "lower": lower + digits, "upper": upper + digits,
+        "base64": lower + upper + digits + "+/", "url": lower + upper + digits + "-_",
+    }
+    words = (
+        "international customer relationship management donaudampfschiff gesellschaft kapitän responsabilidad "
+        "développement constitution user profile settings version update remove archive nachrichten anticonstitutionnellement"
+    ).replace("ä", "ae").replace("é", "e").split()
+    draw = random.Random(8)
+    rows = [("word", draw.choice(["", "-", "_", "/"]).join(draw.choices(words, k=4))) for _ in range(3000)]
+    rows += [("word", "".join(w.title() for w in draw.choices(words, k=4)) + str(draw.randint(1, 99))) for _ in range(500)]
+    rows += [("word", "".join(draw.choices(digits, k=22))) for _ in range(100)]
+    rows += [(name, "".join(draw.choices(a, k=n))) for name, a in alphabets.items() for n in (20, 24, 32, 40, 64) for _ in range(8)]
+    df = spark.createDataFrame([(kind, f"see {key} there") for kind, key in rows], "kind string, text string")
+    found = Counter(r["kind"] for r in find_secrets(df).where(F.size("secret_spans") > 0).collect())
+    assert {name: found[name] >= 38 for name in alphabets} == dict.fromkeys(alphabets, True), found
+    assert found["word"] <= 0.01 * sum(found.values())
+
+
 def test_best_matches_equal_sorted_products(spark):
     draw = np.random.default_rng(2)
     vectors = [list(map(float, v)) for v in draw.normal(0, 0.2, (300, 12))]
