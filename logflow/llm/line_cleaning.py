@@ -1,7 +1,8 @@
 """Clean texts line by line, then reject what has lost too much.
 
-Each line is judged on its own: by its punctuation, by whether it is a menu,
-and by boilerplate phrases.  Lines that fail are removed.  A text is kept when
+Each line is judged by its punctuation, by whether it is a menu or an entry of
+one, and by boilerplate phrases in English, French, German and Spanish.  Runs
+of very short lines fail as well.  Lines that fail are removed.  A text is kept when
 enough of it remains and when it passes the measures of the whole text (length
 and repetition).  Everything is built from column expressions.
 """
@@ -24,13 +25,30 @@ MENU_SHARE = 0.2
 # Lines of this many words or fewer fail with one of these phrases.
 BOILERPLATE_WORDS = 30
 BOILERPLATE = (
-    r"(?i)\b(all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)"
+    r"(?iu)\b(all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)"
     r"|enable javascript|click here|read more|sign up|log in|subscribe to our|share this|follow us"
-    r"|back to top|skip to content|licensed under)\b"
+    r"|back to top|skip to content|licensed under"
+    r"|mentions légales|(accepter|refuser) (tous )?les cookies|conditions (générales )?d['’]utilisation"
+    r"|activer javascript|cliquez ici|lire la suite|en savoir plus|se connecter|suivez-nous|retour en haut|aller au contenu"
+    r"|alle rechte vorbehalten|(alle )?cookies (akzeptieren|ablehnen)|nutzungsbedingungen|javascript aktivieren"
+    r"|hier klicken|klicken sie hier|weiterlesen|mehr erfahren|jetzt (anmelden|registrieren)|newsletter abonnieren"
+    r"|folgen sie uns|zum seitenanfang|zum inhalt springen"
+    r"|todos los derechos reservados|(aceptar|rechazar) (todas )?las cookies|aviso legal|condiciones de uso"
+    r"|activar javascript|haga clic|leer más|saber más|suscríbete|síguenos|volver arriba|saltar al contenido)\b"
+    r"|tous droits réservés|politique de confidentialité|datenschutzerklärung|política de (privacidad|cookies)|iniciar sesión"
 )
+# A line of this many words or fewer fails without a mark that ends a sentence;
+# longer ones may be wrapped or cut off.
+UNENDED_WORDS = 8
+ENDED = r"[.!?…:;。！？：；]['\"”’»)\]]*+[\x20\x09-\x0D]*+$"
+# Lines of so few words fail when five or more follow each other, whatever
+# they end in.  Up to three blank lines may lie between two of them.
+SHORT_WORDS = 3
+SHORT_RUN = "|".join(f"s(?<={'[sS]_{0,3}' * i}s)(?={'_{0,3}[sS]' * (4 - i)})" for i in range(5))
 # Least share of characters that must remain, least words of a text, and the
-# most percent of its words in repeated windows.
-KEPT_SHARE = 0.3
+# most percent of its words in repeated windows.  Where a third of a text is
+# junk, the rest is likely to hold more that no rule knows.
+KEPT_SHARE = 0.7
 LEAST_WORDS = 20
 REPEATED_PERCENT = 30
 WINDOW = 8
@@ -40,13 +58,30 @@ def has_word(line: Column) -> Column:
     return F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]"))
 
 
-def good_line(line: Column) -> Column:
-    """Whether a line passes the rules; lines without words do."""
-    words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-    marked = F.regexp_count(line, F.lit(MARKED_WORD)) > MARKED_SHARE * words
-    menu = F.regexp_count(line, F.lit(SEPARATOR)) > MENU_SHARE * words
-    boilerplate = F.regexp_like(line, F.lit(BOILERPLATE)) & (words <= BOILERPLATE_WORDS)
-    return ~(marked | menu | boilerplate)
+def line_mark(line: Column) -> Column:
+    """``_`` for a line without words, ``s`` for a very short one that passes
+    the rules and ``S`` for one that fails, else ``-`` or ``x``."""
+
+    def of(words: Column) -> Column:
+        marked = F.regexp_count(line, F.lit(MARKED_WORD)) > MARKED_SHARE * words
+        menu = F.regexp_count(line, F.lit(SEPARATOR)) > MENU_SHARE * words
+        boilerplate = (words <= BOILERPLATE_WORDS) & F.regexp_like(line, F.lit(BOILERPLATE))
+        unended = (words <= UNENDED_WORDS) & ~F.regexp_like(line, F.lit(ENDED))
+        failed = unended | boilerplate | marked | menu
+        short = words <= SHORT_WORDS
+        return F.when(words == 0, "_").when(failed, F.when(short, "S").otherwise("x")).otherwise(F.when(short, "s").otherwise("-"))
+
+    return bound(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), of)
+
+
+def judged(parts: Column) -> Column:
+    """The lines with words (``lines``), and all lines that pass or have no
+    words (``good``)."""
+    marks = F.split(F.regexp_replace(F.array_join(F.transform(parts, line_mark), ""), SHORT_RUN, "x"), "")
+    return bound(marks, lambda m: F.struct(
+        F.filter(parts, lambda line, i: F.get(m, i) != "_").alias("lines"),
+        F.filter(parts, lambda line, i: ~F.get(m, i).isin("x", "S")).alias("good"),
+    ))
 
 
 def words_in_repeats(hashes: Column) -> Column:
@@ -94,23 +129,22 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     ``cleaning`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "cleaning"]
-    raw, hashes, lines, good = (free_name(docs, n) for n in ("_raw", "_hashes", "_lines", "_good"))
+    raw, hashes, found = (free_name(docs, n) for n in ("_raw", "_hashes", "_found"))
     whole = F.coalesce(docs[text], F.lit(""))
     words = F.filter(F.split(whole, WORD_GAP, -1), lambda w: w != "")
-    parts = F.split(whole, "\n", -1)
     once = evaluate_once(
         docs.select(
             *columns,
             whole.alias(raw),
             F.transform(words, lambda w: F.xxhash64(w)).alias(hashes),
-            F.filter(parts, has_word).alias(lines),
-            F.filter(parts, good_line).alias(good),
+            bound(F.split(whole, "\n", -1), judged).alias(found),
         ),
-        [*columns, raw, hashes, lines, good],
+        [*columns, raw, hashes, found],
     )
+    lines, good = F.col(found)["lines"], F.col(found)["good"]
 
-    def chars(found: Column) -> Column:
-        return F.length(F.array_join(found, "")).cast("long")
+    def chars(some: Column) -> Column:
+        return F.length(F.array_join(some, "")).cast("long")
 
     n_words = F.size(hashes).cast("long")
     measured = once.select(
@@ -122,7 +156,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             words_in_repeats(F.col(hashes)).alias("n_repeat_words"),
             F.array_join(good, "\n").alias("text"),
-            F.coalesce(F.try_divide(chars(F.filter(good, has_word)), chars(F.col(lines))), F.lit(0.0)).alias("kept_share"),
+            F.coalesce(F.try_divide(chars(F.filter(good, has_word)), chars(lines)), F.lit(0.0)).alias("kept_share"),
         ).alias("cleaning"),
     )
     measured = evaluate_once(measured, [*columns, "cleaning"])

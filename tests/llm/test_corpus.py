@@ -136,6 +136,28 @@ def test_line_measures_and_rules(spark, docs):
     assert clean_lines(df.limit(0)).count() == 0
 
 
+def test_menus_of_one_entry_per_line(spark):
+    entries = [prose(i, 1 + i % 3).title() for i in range(20, 50)]
+    article = "\n".join(prose(i, 40) + "." for i in range(60, 66))
+    phrases = [
+        "Tous droits réservés.", "Retour en haut.", "Alle Rechte vorbehalten, auch für die Bilder.", "Datenschutzerklärung lesen.",
+        "Todos los derechos reservados.", "Política de privacidad.", "Read more about it.",
+    ]
+    texts = {
+        "menu": "\n".join(entries), "spaced menu": "\n\n".join(entries), "ended menu": "\n\n".join(f"{e}." for e in entries),
+        "half": "\n".join(entries * 5) + "\n" + article, "article": "\n".join(entries[:5]) + "\n\n" + article,
+        "phrases": article + "\n" + "\n".join(phrases), "talk": article + "\nYes.\nNo.\nWhy?\n" + prose(70, 12) + ".",
+        "wrapped": "\n".join(prose(i, 10) for i in range(80, 90)),
+    }
+    df = spark.createDataFrame(list(texts.items()), "name string, text string")
+    got = {r["name"]: r["cleaning"] for r in clean_lines(df).collect()}
+    kept = {"article", "phrases", "talk", "wrapped"}
+    assert {n for n, c in got.items() if c["kept"]} == kept
+    assert got["menu"]["kept_share"] == got["spaced menu"]["kept_share"] == got["ended menu"]["kept_share"] == 0
+    assert got["article"]["text"].strip("\n") == got["phrases"]["text"] == article
+    assert got["talk"]["text"] == texts["talk"] and got["wrapped"]["text"] == texts["wrapped"]
+
+
 def test_subwords_decode_to_the_text_and_chunks_change_nothing(spark, docs, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, decode = subwords.load_vocabulary(path), subwords.decoder(path)
