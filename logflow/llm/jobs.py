@@ -17,7 +17,7 @@ from logflow.llm.repeats import repeated_passages
 from logflow.llm.secret_scan import KINDS, find_secrets
 from logflow.llm.sharding import deal_to_shards
 from logflow.llm.simhash import near_duplicates
-from logflow.llm.subwords import encode_texts, load_vocabulary
+from logflow.llm.subwords import decoder, encode_texts, load_vocabulary
 from logflow.llm.toxicity import fit_toxicity, toxicity_score
 from logflow.llm.vector_search import top_matches
 from logflow.operators.keyed import evaluate_once
@@ -168,7 +168,9 @@ def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
 
 
 def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text as subword ids (doc_id, n_pieces, pieces)."""
+    """Every document's text as subword ids, and the digest of the text that
+    these ids decode to (doc_id, n_pieces, pieces, decoded_sha256)."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = encode_texts(docs, load_vocabulary(tokenizer_file()))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces")
+    decoded = decoder(tokenizer_file())("pieces").cast("binary")
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2(decoded, 256).alias("decoded_sha256"))

@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from logflow.llm import subwords
+from logflow.llm import jobs, subwords
 from logflow.llm.columns import word_count
 from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
@@ -179,6 +179,12 @@ def test_subwords_decode_to_the_text_and_chunks_change_nothing(spark, docs, monk
     assert subwords.encode_texts(df.limit(0), vocabulary).count() == 0
 
 
+def test_subword_job_decodes_every_text(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r["decoded_sha256"] for r in jobs.subword_ids(spark, str(tmp_path)).collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(odd_texts())}
+
+
 def labelled(spark, n, mark):
     rows = [(f"{prose(i, 80)} {mark(i) if i % 3 == 0 else ''} {prose(i + n, 80)}", int(i % 3 == 0)) for i in range(n)]
     return spark.createDataFrame(rows, "text string, label int")
@@ -293,8 +299,7 @@ def test_repeated_passages_match_every_string(spark, docs, keep_first):
 
 
 def test_pipeline_stages_keep_the_columns(spark, sf_small):
-    import corpus_pipeline
-
+    
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     current = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
