@@ -32,10 +32,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the least id."""
-    groups = near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.FINGERPRINT_BITS)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near copies, the one with the least id.  Ids may
+    be missing or repeated: a missing one comes last, and of rows with the same
+    id any one stays."""
+    row = free_name(docs, "row")
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("place"))
+    # Saved, since a second reading might number the rows differently.
+    placed = stored(docs.withColumn(row, place), "placed-documents")
+    groups = near_duplicates(placed.select(F.col(row).alias("doc_id"), "text"), jobs.SHINGLE_WORDS, jobs.FINGERPRINT_BITS)
+    copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row)), "near-copies")
+    return placed.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

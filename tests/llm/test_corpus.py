@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logflow.llm import jobs, subwords
 from logflow.llm.columns import word_count
 from logflow.llm.line_cleaning import clean_lines
@@ -179,6 +180,16 @@ def test_subwords_decode_to_the_text_and_chunks_change_nothing(spark, docs, monk
     assert subwords.encode_texts(df.limit(0), vocabulary).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c = prose(91, 200), prose(92, 200), prose(93, 200)
+    rows = [(7, a), (7, a), (9, a), (7, b), (None, b), (None, c), (None, c), (None, c), (3, prose(94, 200)), (None, None), (None, "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_copies(spark, df, "")
+    assert kept.columns == df.columns
+    found = Counter((r["doc_id"], r["text"] or "") for r in kept.collect())
+    assert found == Counter([(7, a), (7, b), (None, c), rows[8], (None, "")])
+
+
 def test_subword_job_decodes_every_text(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     got = {r["doc_id"]: r["decoded_sha256"] for r in jobs.subword_ids(spark, str(tmp_path)).collect()}
@@ -299,7 +310,8 @@ def test_repeated_passages_match_every_string(spark, docs, keep_first):
 
 
 def test_pipeline_stages_keep_the_columns(spark, sf_small):
-    
+    import corpus_pipeline
+
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     current = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
