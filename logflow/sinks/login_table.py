@@ -88,11 +88,13 @@ UNDATED = "undated"
 
 
 def _applied_files(spark: SparkSession, table_dir: str, done: set[str]) -> DataFrame:
-    """Names of the log files that committed batches have taken in."""
+    """The log files that committed batches have taken in, with the number of
+    lines they had (file_name, applied; 0 where it was not noted)."""
     paths = [f"{table_dir}/_files/{batch}" for batch in sorted(done)]
     if not paths:
-        return spark.createDataFrame([], "file_name string")
-    return spark.read.schema("file_name string").parquet(*paths)
+        return spark.createDataFrame([], "file_name string, applied long")
+    files = spark.read.schema("file_name string, n_lines long").parquet(*paths)
+    return files.groupBy("file_name").agg(F.coalesce(F.max("n_lines"), F.lit(0)).alias("applied"))
 
 
 def merge_batches(
@@ -107,7 +109,10 @@ def merge_batches(
     A log file is new until a batch that holds it is committed, so every call
     may pass the whole log: later days and files that arrive late for an
     earlier date are taken in, and files already applied are not read into a
-    batch again.  Files without a date in their name form the last batch.
+    batch again.  A file that has more lines than when it was applied is taken
+    in again as a whole; this changes nothing for its earlier lines.  Files may
+    thus be passed while they are written, if only with complete lines.  Files
+    without a date in their name form the last batch.
 
     The new lines are landed once per call, partitioned by date, so each batch
     reads only its own part; the landing folder is removed at the end.  Every
@@ -122,18 +127,25 @@ def merge_batches(
     landing = f"{table_dir}/_landing/{call}"
     known = _applied_files(spark, table_dir, _committed(spark, commits))
     date = F.coalesce(F.date_format(file_day("file_name"), "yyyy-MM-dd"), F.lit(UNDATED))
-    new = lines.select("file_name", "value").join(known.distinct(), "file_name", "left_anti")
+    sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    seen = known.join(sizes, "file_name").select("file_name", (F.col("n_lines") > F.col("applied")).alias("grown")).checkpoint()
+    grown = seen.where("grown").select("file_name")
+    # Lines of grown files that are in quarantine already.
+    held = None if grown.isEmpty() else read_quarantine(spark, table_dir).join(grown, "file_name", "left_semi")
+    new = lines.select("file_name", "value").join(seen.where("not grown"), "file_name", "left_anti")
     new.withColumn("batch", date).hint("rebalance", "batch").write.partitionBy("batch").parquet(landing)
     landed = spark.read.schema("file_name string, value string, batch string").parquet(landing)
     dates = sorted(r["batch"] for r in landed.select("batch").distinct().collect())[:stop_after]
     for date in dates:
         part = landed.where(F.col("batch") == date).select("file_name", "value")
         good, bad = split_login_lines(part)
+        if held is not None:
+            bad = bad.exceptAll(held.select(*bad.columns))
         delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
         delta = delta.unionByName(bad, allowMissingColumns=True)
         batch = f"{date}-{call}"
         delta.write.parquet(f"{table_dir}/deltas/batch={batch}")
-        part.select("file_name").distinct().write.parquet(f"{table_dir}/_files/{batch}")
+        part.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")).write.parquet(f"{table_dir}/_files/{batch}")
         _commit(spark, commits, batch)
     remove_own(spark, landing)
     return len(dates)

@@ -101,3 +101,17 @@ def test_merge_takes_in_new_days_late_files_and_undated_files(spark):
     assert login_table.merge_batches(spark, everything, f"{out}/m") == 3
     assert _rows(login_table.read_merged(spark, f"{out}/m")) == _rows(login_table.read_table(spark, f"{out}/t"))
     assert _rows(login_table.read_quarantine(spark, f"{out}/m")) == _rows(spark.read.parquet(f"{out}/q"))
+
+
+def test_merge_takes_in_the_later_lines_of_a_growing_file(spark):
+    # Made-up lines that are added to a file after it was merged; one of them
+    # repeats a line that is in quarantine.
+    name = "gs002/2024-03-03/01.log"
+    added = [(name, "6|2024年3月3日,星期日,01:30:00|6.6.6.6|flo|战士|女"), (name, "5|x|y"), (name, "7|x")]
+    out = tempfile.mkdtemp(prefix="grown-")
+    grown = _lines(spark).union(spark.createDataFrame(added, "file_name string, value string"))
+    login_table.ingest(grown, f"{out}/t", f"{out}/q")
+    assert login_table.merge_batches(spark, _lines(spark), f"{out}/m") == 3
+    assert [login_table.merge_batches(spark, grown, f"{out}/m") for _ in range(2)] == [1, 0]
+    assert _rows(login_table.read_merged(spark, f"{out}/m")) == _rows(login_table.read_table(spark, f"{out}/t"))
+    assert _rows(login_table.read_quarantine(spark, f"{out}/m")) == _rows(spark.read.parquet(f"{out}/q"))
