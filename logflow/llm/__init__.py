@@ -1,5 +1,6 @@
-"""Operators for preparing text corpora: cleaning, scoring, de-duplication,
-mixing, sharding, subword encoding and exact vector search.
+"""Operators for preparing text corpora: cleaning, scoring, languages,
+de-duplication, mixing, comparing sources, sharding, infilling, subword encoding
+and exact vector search.
 
 Every operator takes a DataFrame with an id and a text (or vector) column and
 returns a DataFrame keyed by that id, so other columns of the input can have

@@ -66,3 +66,8 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     serve as a bucket number."""
     codes = codes * np.uint64(0x9E3779B97F4A7C15)
     return codes ^ (codes >> np.uint64(32))
+
+
+# Keeps letters, with A-Z in lower case, and every byte of a character beyond
+# ASCII; all else becomes a space.
+LETTERS = bytes(b if b >= 0x80 or chr(b).islower() else b | 0x20 if chr(b).isupper() else 0x20 for b in range(256))

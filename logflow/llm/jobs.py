@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.llm.columns import stored, word_count
+from logflow.llm.divergence import source_divergence
+from logflow.llm.infilling import fill_in_middle, restored_text
 from logflow.llm.labelled import id_remainder, training_rows
+from logflow.llm.languages import language_guess, language_model
 from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
 from logflow.llm.quality import LinearModel, fit_quality, quality_score
@@ -174,3 +177,36 @@ def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_texts(docs, load_vocabulary(tokenizer_file()))
     decoded = decoder(tokenizer_file())("pieces").cast("binary")
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
+def divergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's word use differs from the other sources of its
+    language, and by which terms (lang, source, part, item, value, rank)."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+# Texts of known language that the language model learns from, at most.
+LANGUAGE_ROWS = 4_000
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language (doc_id, held_out, lang_pred, score,
+    rejected), by a model fitted without every third part of the documents.
+    ``rejected`` marks answers below the model's least probability."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    model = language_model(docs.where(~held_out), LANGUAGE_ROWS)
+    guessed = docs.select("doc_id", held_out.alias("held_out"), language_guess(model, F.col("text")).alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.rejected")
+
+
+def infilled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of the
+    result and of the text restored from it (doc_id, n, form, prefix_chars,
+    middle_chars, output_sha256, restored_sha256)."""
+    docs = fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "infilling.*")
+    restored = restored_text(F.col("output"), F.col("form"))
+    return docs.select(
+        "doc_id", F.col("chars").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
