@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logflow.llm.columns import LETTERS, text_bytes
+from logflow.llm.columns import LETTERS, even_draw, text_bytes
 
 BUCKET_BITS = 16
 DIMENSIONS = 16
@@ -157,12 +157,16 @@ def language_model(docs: DataFrame, max_rows: int) -> LanguageModel:
     known, at most ``max_rows`` of them.
 
     Languages are served in turn, so a rare one is learned from as many texts
-    as a common one while it lasts.  Rows are taken in the order of a hash of
+    as a common one while it lasts.  Rows are taken in the order of a draw by
     their id.  At most ``SAMPLE`` letter groups of each text reach the driver.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = labelled.select("doc_id", "lang", F.row_number().over(in_turn).alias("turn")).where(F.col("turn") <= max_rows)
+    drawn = labelled.select("doc_id", "lang", even_draw(5, F.col("doc_id")).alias("draw"))
+    # Twice the rows that could be taken of a language are enough to rank.
+    rows = drawn.groupBy("lang").agg(F.count("draw").alias("rows"))
+    likely = drawn.join(rows, "lang").where(F.col("draw") * F.col("rows") < 2 * max_rows)
+    in_turn = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    ranked = likely.select("doc_id", "lang", F.row_number().over(in_turn).alias("turn"))
     chosen = ranked.orderBy("turn", "lang").limit(max_rows).select("doc_id", "lang").distinct()
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
