@@ -163,3 +163,20 @@ WHERE apos_type IS NOT NULL
 UNION ALL
 SELECT row_key, 'result', 'count', encode(CAST(n AS VARCHAR)) FROM keyed
 """
+
+
+def cell_store_compaction(spark: SparkSession, tables_dir: str, versions: int = 2) -> DataFrame:
+    """Cells put into a store column by column, then compacted to the newest
+    ``versions`` of each; returns the store."""
+    store = f"{run_dir(spark, 'cell_store_compaction')}/cells"
+    stored = _cells(spark, tables_dir)
+    for condition in ("family = 't_user_info' AND qualifier = 'user_001'", "family = 't_user_info' AND qualifier <> 'user_001'", "family <> 't_user_info'"):
+        cell_sink.put(stored.where(condition), store)
+    cell_sink.compact(spark, store, versions)
+    return cell_sink.read_cells(spark, store).select("row_key", "family", "qualifier", "ts", "value")
+
+
+CELL_STORE_COMPACTION_SQL = """
+SELECT row_key, family, qualifier, ts, value FROM user_cells
+QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) <= 2
+"""

@@ -19,8 +19,9 @@ from logflow.operators import logins
 from logflow.operators.components import component_groups
 from logflow.operators.sessions import sessions
 from logflow.plans.common import read_table, run_dir
-from logflow.sinks import login_table
+from logflow.sinks import daily_report, login_table
 from logflow.sinks.text import write_lines
+from logflow.sources.gzip_audit import audit_files, lines_of_whole_files
 from logflow.sources.loginlog import LOGIN_FIELDS, daily_file, file_day, parse_login_lines, quarantine_reason
 from logflow.sources.text import read_lines
 
@@ -225,6 +226,70 @@ FROM lines WHERE day IS NOT NULL GROUP BY id
 """
 
 
+def ingested_logins_on_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """Number of logged events on one calendar day, counted in the ingested
+    table.  Repeated lines of an event count once, and only that day's files are
+    opened."""
+    out = run_dir(spark, "ingested_logins_on_day")
+    login_table.ingest(_lines(spark, tables_dir), f"{out}/table", f"{out}/quarantine")
+    return logins.count_on_day(login_table.read_table(spark, f"{out}/table"), day)
+
+
+INGESTED_LOGINS_ON_DAY_SQL = f"SELECT count(*) AS n FROM ({LOGIN_LOG_INGEST_SQL}) WHERE day = DATE '{REPORT_DAY}'"
+
+
+RARE_USER = "吴秀"
+
+
+def ingested_user_logins(spark: SparkSession, tables_dir: str, user: str = RARE_USER) -> DataFrame:
+    """The logged events of one user, found in the ingested table, whose files
+    note which names they hold."""
+    out = run_dir(spark, "ingested_user_logins")
+    login_table.ingest(_lines(spark, tables_dir), f"{out}/table", f"{out}/quarantine")
+    found = login_table.read_table(spark, f"{out}/table").where(F.col("user_name") == user)
+    return found.select("id", "event_time", "ip")
+
+
+INGESTED_USER_LOGINS_SQL = f"SELECT id, event_time, ip FROM ({LOGIN_LOG_INGEST_SQL}) WHERE user_name = '{RARE_USER}'"
+
+
+def audit_log_files(spark: SparkSession, folder: str, lines_path: str) -> DataFrame:
+    """Check the gzip log files under ``folder`` (one sub-folder for each
+    ``file_name``), pass the lines of the whole ones on to ``lines_path``, and
+    return one row per file (file_name, status, n_lines)."""
+    found = f"{run_dir(spark, 'audit_log_files')}/found"
+    audit_files(spark, folder).write.parquet(found)
+    audit = spark.read.parquet(found)
+    lines_of_whole_files(spark, folder, audit).write.parquet(lines_path)
+    return audit.select("file_name", "status", "n_lines")
+
+
+def daily_report_refresh(spark: SparkSession, tables_dir: str, backlog: int = 28) -> DataFrame:
+    """The published daily report after every batch of log files.
+
+    The files of the first ``backlog`` dates are there at the start and are
+    taken in together; then one date arrives at a time."""
+    out = run_dir(spark, "daily_report_refresh")
+    lines = _lines(spark, tables_dir)
+    date = file_day("file_name")
+    dates = sorted(r[0] for r in lines.select(date).distinct().collect() if r[0])
+    for last in dates[backlog - 1 :] or dates[-1:]:
+        daily_report.refresh(spark, lines.where(date <= F.lit(last)), out)
+    return daily_report.read_report(spark, out)
+
+
+# A batch renews the rows of the days on its lines, so a day's refreshes are
+# the batches that hold it.
+DAILY_REPORT_REFRESH_SQL = LOGIN_LINES_SQL + """
+, dated AS (
+  SELECT *, CAST(try_strptime(string_split(file_name, '/')[2], '%Y-%m-%d') AS DATE) AS batch FROM lines
+)
+SELECT day, count(DISTINCT id) AS n_events, count(DISTINCT user_name) AS n_users, max(batch) AS last_batch,
+       count(DISTINCT batch) AS n_refreshes
+FROM dated WHERE day IS NOT NULL AND batch IS NOT NULL GROUP BY day
+"""
+
+
 def login_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the log batch by batch (one batch per file date) with a stop, a
     compaction and a resume midway, then return the merged table."""

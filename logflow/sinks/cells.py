@@ -5,15 +5,21 @@ Each ``put`` adds one segment folder to the table.  A cell is identified by
 newer segment wins, as a second put of the same cell overwrites the first.
 So rewriting the same cells never duplicates them.  ``read_cells`` resolves
 the segments with one grouped aggregation.
+
+``compact`` folds all segments into one base without outdated versions, sorted
+by row key.  From then on reads combine the base with newer segments only, and a
+read of some row keys skips the rest of the base by the key ranges that its
+files note.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logflow.sinks.marks import add_marks, read_marks
 from logflow.sources.widecolumn import CELL_SCHEMA
 
 CELL_KEY = ["row_key", "family", "qualifier", "ts"]
@@ -30,11 +36,55 @@ def put(cells: DataFrame, table: str, segment: int | None = None) -> str:
     return path
 
 
-def read_cells(spark: SparkSession, table: str) -> DataFrame:
-    """All live cells of the table: one row per cell, newest segment wins."""
-    segments = spark.read.schema(f"{CELL_SCHEMA}, segment long").parquet(table)
+def _folded(spark: SparkSession, table: str) -> tuple[str | None, list[int]]:
+    """The newest base and the segments that it holds."""
+    marks = [m.split("/") for m in read_marks(spark, f"{table}/_folded")]
+    newest = max((base for base, _ in marks), default=None)
+    return newest, [int(segment) for base, segment in marks if base == newest]
+
+
+def _live(spark: SparkSession, table: str) -> DataFrame:
+    """All live cells with the segment that each comes from."""
+    schema = f"{CELL_SCHEMA}, segment long"
+    base, held = _folded(spark, table)
+    rows = spark.read.schema(schema).parquet(table)
+    if base is not None:
+        # The segment is a folder name, so the files of held segments are not opened.
+        rows = rows.where(~F.col("segment").isin(held)).unionByName(spark.read.schema(schema).parquet(f"{table}/_bases/{base}"))
     newest = F.max_by(F.col("value"), F.col("segment")).alias("value")
-    return segments.groupBy(*CELL_KEY).agg(newest)
+    return rows.groupBy(*CELL_KEY).agg(newest, F.max("segment").alias("segment"))
+
+
+def read_cells(spark: SparkSession, table: str) -> DataFrame:
+    """All live cells of the table: one row per cell, newest segment wins.
+    Filters on the row key reach the files."""
+    return _live(spark, table).drop("segment")
+
+
+def read_key_range(spark: SparkSession, table: str, low: bytes, high: bytes) -> DataFrame:
+    """Live cells of the row keys from ``low`` up to but without ``high``."""
+    return read_cells(spark, table).where((F.col("row_key") >= F.lit(low)) & (F.col("row_key") < F.lit(high)))
+
+
+def compact(spark: SparkSession, table: str, versions: int = 2) -> None:
+    """Keep the ``versions`` newest versions of each cell, and fold all segments
+    into one base sorted by row key.
+
+    Readers go over to the new base in one step, once it is complete; a
+    compaction that stops before changes nothing.  Cells put in meanwhile stay
+    in their own segments.  Folders of segments and bases that are no longer
+    read are left to the table's owner to delete.
+    """
+    _, held = _folded(spark, table)
+    segments = spark.read.schema("segment long").parquet(table).distinct().collect()
+    folding = sorted({*held, *(r["segment"] for r in segments)})
+    if folding == sorted(held):
+        return
+    by_age = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("ts"))
+    kept = _live(spark, table).withColumn("_age", F.row_number().over(by_age)).where(F.col("_age") <= versions).drop("_age")
+    base = str(time.time_ns())
+    kept.repartitionByRange(*CELL_KEY).sortWithinPartitions(*CELL_KEY).write.parquet(f"{table}/_bases/{base}")
+    add_marks(spark, f"{table}/_folded", [f"{base}/{segment}" for segment in folding])
 
 
 def stable_row_key(c: Column) -> Column:

@@ -34,6 +34,10 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+# Bloom filters on user names, as large as a row group's names need.
+NAME_FILTER = {"parquet.bloom.filter.enabled#user_name": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
 def least_row_per_id(rows: DataFrame) -> DataFrame:
     """Keep, per id, the row of the least (file_name, value).
 
@@ -60,7 +64,8 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     # advisory-sized tasks, so every day gets a few full files instead of one
     # small file per shuffle partition.
     rows = split_login_lines(kept)[0].select(*TABLE_COLUMNS).hint("rebalance", "day")
-    rows.write.mode("overwrite").partitionBy("day").parquet(table_path)
+    # A search for one user skips the row groups whose filter lacks the name.
+    rows.write.mode("overwrite").options(**NAME_FILTER).partitionBy("day").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logflow.functions import decode_utf8, hour_floor_utc, space_tokens
 from logflow.operators.words import tokens
 from logflow.streaming.changelog import changelog_writer, snapshot_writer
+from logflow.streaming.state import disk_state
 
 WORD_TOTALS_SCHEMA = "word string, n long"
 HOURLY_SCHEMA = "hour_start timestamp, word string, n long"
@@ -18,6 +19,12 @@ def _trigger(writer, trigger: dict):
     return writer.trigger(**trigger)
 
 
+def _start_totals(records: DataFrame, writer, trigger: dict | None) -> StreamingQuery:
+    """Start a stream whose totals only ever grow."""
+    with disk_state(records.sparkSession):
+        return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+
+
 def message_words(records: DataFrame) -> DataFrame:
     """One ``word`` row per token of every non-null message value."""
     return records.select(F.explode(space_tokens(decode_utf8("value"))).alias("word"))
@@ -43,7 +50,14 @@ def start_word_totals(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(changelog_writer(changelog))
     )
-    return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+    return _start_totals(records, writer, trigger)
+
+
+def start_word_state(records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep running word totals in the checkpoint alone, where
+    ``state.saved_word_totals`` reads them.  Batches write no output."""
+    writer = running_word_totals(records).writeStream.outputMode("update").option("checkpointLocation", checkpoint).format("noop")
+    return _start_totals(records, writer, trigger)
 
 
 def start_word_snapshot(
@@ -62,7 +76,7 @@ def start_word_snapshot(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(snapshot_writer(published, sample_rows))
     )
-    return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+    return _start_totals(records, writer, trigger)
 
 
 def start_console_sample(records: DataFrame, checkpoint: str, rows: int = 10, trigger: dict | None = None) -> StreamingQuery:
@@ -75,7 +89,7 @@ def start_console_sample(records: DataFrame, checkpoint: str, rows: int = 10, tr
         .option("truncate", "false")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+    return _start_totals(records, writer, trigger)
 
 
 def start_text_archive(records: DataFrame, checkpoint: str, archive: str, trigger: dict | None = None) -> StreamingQuery:
@@ -128,7 +142,7 @@ def start_hourly_counts(records: DataFrame, checkpoint: str, changelog: str, tri
         .option("checkpointLocation", checkpoint)
         .foreachBatch(changelog_writer(changelog))
     )
-    return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+    return _start_totals(records, writer, trigger)
 
 
 def dedup_word_totals(records: DataFrame) -> DataFrame:
@@ -153,4 +167,4 @@ def start_dedup_word_totals(records: DataFrame, checkpoint: str, changelog: str,
         .option("checkpointLocation", checkpoint)
         .foreachBatch(changelog_writer(changelog))
     )
-    return _trigger(writer, trigger or {"processingTime": "5 seconds"}).start()
+    return _start_totals(records, writer, trigger)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from logflow.sources.messages import record_stream
+from logflow.streaming import state
 from logflow.streaming import words as sw
 from logflow.streaming.changelog import read_latest_per_key, read_snapshot
 from tests import brute
@@ -206,3 +207,20 @@ def test_default_trigger_takes_in_files_as_they_arrive(spark):
         query.stop()
     got = read_latest_per_key(spark, f"{base}/out", ["word"], sw.WORD_TOTALS_SCHEMA).collect()
     assert {r["word"]: r["n"] for r in got} == brute.word_totals(rows)
+
+
+def test_totals_in_saved_state_survive_a_restart(spark):
+    rows = _records()
+    base = tempfile.mkdtemp(prefix="state-")
+    batches = []
+    for i, part in enumerate((rows[:5], rows[5:])):
+        _write_files(f"{base}/in/part{i}", part, 3)
+        _run(sw.start_word_state(record_stream(spark, f"{base}/in/*", max_files=1), f"{base}/ck", {"availableNow": True}))
+        batches.append(state.last_batch(spark, f"{base}/ck"))
+    before, now = brute.word_totals(rows[:5]), brute.word_totals(rows)
+    assert {r["word"]: r["n"] for r in state.saved_word_totals(spark, f"{base}/ck").collect()} == now
+    grown = {r["word"]: (r["n_before"], r["n_now"]) for r in state.word_growth(spark, f"{base}/ck", batches[0]).collect()}
+    assert grown == {w: (before.get(w, 0), n) for w, n in now.items()}
+    # The state is kept in files of the disk store, and the session is as before.
+    assert [f for _, _, names in os.walk(f"{base}/ck/state") for f in names if f.endswith((".zip", ".changelog"))]
+    assert "RocksDB" not in spark.conf.get(state.PROVIDER)
