@@ -45,19 +45,24 @@ def exchange_counts(part_sizes: list[int], shards: int, seed: int) -> np.ndarray
 
 
 def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """Good ones among ``taken`` of ``good + bad``.  Numpy takes less than
-    10**9 of each kind; beyond that the normal law with the same mean and
-    variance is as close as the draw's own grain."""
-    if taken == 0 or good == 0:
-        return 0
-    if bad == 0:
-        return taken
-    if max(good, bad) < 10**9:
-        return int(draw.hypergeometric(good, bad, taken))
+    """Good ones among ``taken`` of ``good + bad``, for counts of any size.
+
+    The ratio of neighbouring chances is a plain fraction, so the chances around
+    the mean follow from each other.  What lies over 12 standard deviations
+    away is rarer than the draw can tell.
+    """
+    least, most = max(0, taken - bad), min(good, taken)
+    if least == most:
+        return least
     every = good + bad
     mean = taken * good / every
-    spread = (mean * (bad / every) * ((every - taken) / (every - 1))) ** 0.5
-    return int(np.clip(round(draw.normal(mean, spread)), max(0, taken - bad), min(good, taken)))
+    reach = 12 * (mean * (bad / every) * ((every - taken) / max(every - 1, 1))) ** 0.5 + 60
+    low, high = max(least, int(mean - reach)), min(most, int(mean + reach) + 1)
+    k = np.arange(low, high, dtype=float)
+    steps = np.log(good - k) + np.log(taken - k) - np.log(k + 1) - np.log(bad - taken + k + 1)
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(sums, draw.random() * sums[-1], "right"))
 
 
 def deal_to_shards(rows: DataFrame, keys: list[str], shards: int, seed: int = 1) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A text is cut into the pieces of a vocabulary so that the sum of their log
 probabilities is as high as possible.  Characters without a piece are spelled
-as bytes, so decoding returns the exact text; nothing is normalised.  The
-SentencePiece library does this for texts of ordinary length.
+as bytes, so decoding returns the exact text; nothing is normalised.  No piece
+reaches over the end of a word, and scores are rounded so that the SentencePiece
+library adds them up exactly, so a word has the same ids wherever it stands.
 
-A giant text would keep one task busy and grow its tables with the text, so it
-is split into chunks that are solved side by side.  A piece may
+A giant text would keep one task busy, so it is split into chunks that are
+solved side by side.  Chunks begin where words do; only a word longer than a
+chunk is cut itself, at fixed distances from its start.  There a piece may
 reach over a chunk's end, so a chunk's result is a matrix: for every number of
 characters that a piece of the chunk before may take from its start, and every
 number that its own last piece may take from the next one, the best sum in
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
 
@@ -34,7 +36,10 @@ from logflow.llm.columns import free_name, stored
 
 CHUNK = 1 << 16  # code points of a chunk; longer texts are split
 WORD = re.compile(r" *[^ ]+| +")
-REMEMBERED = 1 << 17
+# Scores are multiples of 1 / GRAIN, and the library is given stretches of so
+# many characters (or single longer words).  With at most 30 a character, their
+# sums stay exact in its 24 bits.
+GRAIN, STRETCH = 1 << 10, 512
 TOGETHER = 64  # texts whose ids a task holds before it hands them on
 NEVER = -np.inf
 
@@ -51,17 +56,22 @@ class Vocabulary:
     unknown_score: float
     reach: int  # characters of the longest piece
     model: bytes  # the same as a unigram model for the library
-    # Solved words, and those that were solved before the last change of both.
-    words: dict[str, tuple[float, tuple[int, ...]]] = field(default_factory=dict)
-    older: dict[str, tuple[float, tuple[int, ...]]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "library"} | {"words": {}, "older": {}}
+        return {k: v for k, v in self.__dict__.items() if k not in ("library", "scores")}
 
     @cached_property
     def library(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
+    @cached_property
+    def scores(self) -> np.ndarray:
+        """What each id adds to a sum.  A character spelled as bytes counts with
+        its first one."""
+        found = dict(self.pieces.values()) | {self.unknown: self.unknown_score}
+        found |= {i: self.unknown_score if b & 0xC0 != 0x80 else 0.0 for b, i in enumerate(self.byte_ids)}
+        return np.array([found.get(i, 0.0) for i in range(max(found) + 1)])
+
     def has(self, char: str) -> bool:
         return self.pieces.get(char, (0, NEVER))[1] > NEVER
 
@@ -71,8 +81,8 @@ class Vocabulary:
             return (self.unknown,)
         return tuple(self.byte_ids[b] for b in char.encode())
 
-    def best(self, text: str) -> tuple[float, tuple[int, ...]]:
-        """The best cut of a short text: its score and ids."""
+    def best(self, text: str) -> tuple[int, ...]:
+        """The best cut of a word or of a part of one."""
         get, size, reach = self.pieces.get, len(text), self.reach
         sums, begins, ids = [0.0] + [NEVER] * size, [0] * (size + 1), [0] * (size + 1)
         for i in range(size):
@@ -93,36 +103,47 @@ class Vocabulary:
             else:
                 parts.append(ids[at])
             at = begins[at]
-        return sums[size], tuple(reversed(parts))
-
-    def word(self, text: str) -> tuple[float, tuple[int, ...]]:
-        """``best``, remembered for short words."""
-        found = self.words.get(text)
-        if found is None:
-            found = self.older.get(text) or self.best(text)
-            if len(text) <= 32:
-                if len(self.words) >= REMEMBERED:
-                    self.older, self.words = self.words, {}
-                self.words[text] = found
-        return found
+        return tuple(reversed(parts))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, which starts as if a space stood before it; none for
-        an empty one.  The library takes the word mark itself for a space, so
-        texts that contain it are not given to it."""
-        if not text or "▁" in text:
-            return self.cut(" " + text) if text else np.zeros(0, np.int32)
-        return np.array(self.library.encode(text), np.int32)
+        an empty one."""
+        return self.cut(" " + text if text else "")
 
     def cut(self, text: str) -> np.ndarray:
-        """Ids of a stretch that starts and ends between two pieces."""
-        ids: list[int] = []
-        known = self.words.get
-        for word in WORD.findall(text):
-            ids += (known(word) or self.word(word))[1]
-            if self.words is not known.__self__:
-                known = self.words.get
-        return np.array(ids, np.int32)
+        """Ids of a stretch that starts and ends between two pieces.
+
+        The library puts a space before what it is given and takes the word
+        mark itself for one, so parts of words, words with that mark and a
+        single space are solved here."""
+        if not text:
+            return np.zeros(0, np.int32)
+        starts = word_starts(text, STRETCH, whole=True)
+        parts = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
+        if text[0] != " " or "▁" in text or parts[-1] == " ":
+            parts = [w for part in parts for w in (WORD.findall(part) if part[0] != " " or "▁" in part else [part])]
+            own = {i for i, part in enumerate(parts) if part[0] != " " or "▁" in part or part == " "}
+        else:
+            own = set()
+        found = iter(self.library.encode([p[1:] for i, p in enumerate(parts) if i not in own], num_threads=1))
+        ids = [self.best(part) if i in own else next(found) for i, part in enumerate(parts)]
+        return np.concatenate([np.array(part, np.int32) for part in ids])
+
+
+def word_starts(text: str, most: int, whole: bool = False) -> list[int]:
+    """Where to cut a text into parts of at most ``most`` characters that begin
+    where words do.  A longer word is a part of its own if ``whole``, else it is
+    cut after every ``most`` characters."""
+    starts, at = [0], 0
+    while len(text) - at > most:
+        # A word starts at the first space after another character.
+        space = text.rfind(" ", at + 1, at + most + 1)
+        while space > at and text[space - 1] == " ":
+            space -= 1
+        at = space if space > at else WORD.match(text, at).end() if whole else at + most
+        if at < len(text):
+            starts.append(at)
+    return starts
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -130,7 +151,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
     The scores of a unigram model are log probabilities.  Those of a merge
     model are whole numbers that only give an order, from which probabilities
-    follow by Zipf's law.
+    follow by Zipf's law.  All are rounded to a thousandth.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = [
@@ -140,6 +161,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     scores = np.array([model.get_score(i) for i in ids])
     if (scores == np.round(scores)).all():
         scores = -np.log(np.arange(len(ids)) + 2.0) - np.log(np.log(len(ids) + 2.0))
+    scores = np.round(scores * GRAIN) / GRAIN
     pieces = {model.id_to_piece(i).replace("▁", " "): (i, float(s)) for i, s in zip(ids, scores, strict=True)}
     if any(" " in p.lstrip(" ") for p in pieces):
         raise ValueError("a piece of this vocabulary reaches over the end of a word")
@@ -178,7 +200,7 @@ def chunk_paths(vocabulary: Vocabulary, text: str, size: int) -> np.ndarray:
     for word in WORD.finditer(text):
         begin, end = word.span()
         if begin >= reach and end <= size:
-            offer(end, sums.pop(begin) + vocabulary.word(word[0])[0])
+            offer(end, sums.pop(begin) + vocabulary.scores[vocabulary.cut(word[0])].sum())
             continue
         for i in range(begin, min(end, size)):
             if i not in sums:
@@ -222,7 +244,8 @@ def id_lists(found: Iterator[np.ndarray], total: int) -> Iterator[pa.Array]:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with the column ``pieces``, the ids of each text.
 
-    Null and empty texts have none.  Repeated rows stay.  A column named ``pieces`` is replaced.
+    A word gets the same ids in texts of any length.  Null and empty texts have
+    none.  Repeated rows stay.  A column named ``pieces`` is replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() == "pieces"])
     reach, text = vocabulary.reach, F.coalesce("text", F.lit(""))
@@ -241,13 +264,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     key = free_name(docs, "_key")
     giant = docs.where(~short).withColumn(key, F.sha2("text", 256))
     texts = giant.select(F.col(key).alias("key"), F.concat(F.lit(" "), "text").alias("text")).dropDuplicates(["key"])
-    starts = F.sequence(F.lit(0), F.length("text") - 1, F.lit(CHUNK))
-    # The last chunk would be too short for every boundary state, so it joins
-    # the one before.
+    most = CHUNK
+
+    @F.arrow_udf("array<int>")
+    def starts(texts: pa.Array) -> pa.Array:
+        return pa.array([word_starts(t.as_py(), most) for t in texts], pa.list_(pa.int32()))
+
+    following = F.get("starts", F.col("chunk") + 1)
     chunks = stored(
-        texts.select("key", "text", F.filter(starts, lambda s: (s == 0) | (F.length("text") - s >= reach)).alias("starts"))
-        .select("key", "text", F.size("starts").alias("n"), F.posexplode("starts").alias("chunk", "start"))
-        .withColumn("size", F.when(F.col("chunk") + 1 < F.col("n"), CHUNK).otherwise(F.length("text") - F.col("start")))
+        texts.select("key", "text", starts("text").alias("starts"))
+        .select("key", "text", "starts", F.posexplode("starts").alias("chunk", "start"))
+        .withColumn("size", F.coalesce(following, F.length("text")) - F.col("start"))
         .select("key", "chunk", "size", F.substring("text", F.col("start") + 1, F.col("size") + reach - 1).alias("text")),
         "text-chunks",
     )

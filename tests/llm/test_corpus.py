@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from logflow.llm.mixing import mix
 from logflow.llm.quality import fit_quality, quality_score
 from logflow.llm.repeats import repeated_passages
 from logflow.llm.secret_scan import KINDS, find_secrets, masked
-from logflow.llm.sharding import deal_to_shards, exchange_counts
+from logflow.llm.sharding import deal_to_shards, exchange_counts, hypergeometric
 from logflow.llm.simhash import near_duplicates
 from logflow.llm.toxicity import fit_toxicity, toxicity_score
 from logflow.llm.vector_search import top_matches
@@ -162,22 +163,33 @@ def test_menus_of_one_entry_per_line(spark):
 def test_subwords_decode_to_the_text_and_chunks_change_nothing(spark, docs, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, decode = subwords.load_vocabulary(path), subwords.decoder(path)
-    texts = [*odd_texts(), "x" * 400, " " * 200, "word▁mark <s> \x00\n", "internationalization" * 30]
+    draw = random.Random(12)
+    # Marks in a row can be cut in several ways of equal score.
+    ties = ["".join(draw.choices("&&&&##**==  ab\n", k=500)) for _ in range(20)]
+    texts = [*odd_texts(), *ties, " ".join(ties)[:8000], "x" * 400, " " * 200, "word▁mark <s> \x00\n", "internationalization" * 30]
     df = with_clashes(spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string"))
 
     def run():
         out = subwords.encode_texts(df, vocabulary).select("doc_id", "pieces", decode("pieces").alias("back"))
         return {r["doc_id"]: (r["pieces"], r["back"]) for r in out.collect()}
 
-    score = {i: s for i, s in vocabulary.pieces.values()}
     whole = run()
     monkeypatch.setattr(subwords, "CHUNK", 64)
     chunked = run()
     for i, text in enumerate(texts):
         assert whole[i][1] == chunked[i][1] == (text or "")
-        sums = [sum(score.get(p, 0) for p in found[i][0]) for found in (whole, chunked)]
-        assert sums[0] == pytest.approx(sums[1], abs=1e-3)
+        if max(map(len, subwords.WORD.findall(text or "")), default=0) < 64:
+            assert whole[i][0] == chunked[i][0]
+        else:  # a word longer than a chunk is cut itself, into parts of the same score
+            sums = [vocabulary.scores[found[i][0]].sum() for found in (whole, chunked)]
+            assert sums[0] == pytest.approx(sums[1], abs=1e-6)
     assert subwords.encode_texts(df.limit(0), vocabulary).count() == 0
+    # Such a word has the same ids wherever it stands.
+    word = " " + "&&##" * 40 + "=*" * 40
+    rows = [(i, "a bc " * i + word[1:] + " end") for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    ends = {tuple(r["pieces"][-60:]) for r in subwords.encode_texts(df, vocabulary).collect()}
+    assert len(ends) == 1
 
 
 def test_one_row_of_each_group_of_near_copies_stays(spark):
@@ -287,6 +299,19 @@ def test_shards_have_exact_sizes_and_every_order_is_possible(spark):
     assert np.abs(matrices.mean(axis=0) - np.array([[50], [0], [150], [300]]) / 3).max() < 0.5
 
 
+def test_exchange_is_drawn_exactly_for_any_number_of_rows():
+    draw = np.random.default_rng(4)
+    # Small counts against all chances.
+    found = np.bincount([hypergeometric(draw, 6, 9, 5) for _ in range(60_000)], minlength=6) / 60_000
+    assert found == pytest.approx([comb(6, k) * comb(9, 5 - k) / comb(15, 5) for k in range(6)], abs=0.01)
+    # Large ones against mean and spread, and the totals of a whole matrix.
+    large = [hypergeometric(draw, 10**12, 3 * 10**12, 10**9) for _ in range(400)]
+    assert np.mean(large) == pytest.approx(2.5e8, abs=5 * 13_700 / 20) and np.std(large) == pytest.approx(13_691, rel=0.2)
+    sizes = [3 * 10**9 + 1, 0, 2 * 10**9, 5]
+    matrix = exchange_counts(sizes, 7, 1)
+    assert matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_passages_match_every_string(spark, docs, keep_first):
     data = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
