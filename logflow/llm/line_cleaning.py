@@ -2,7 +2,8 @@
 
 Each line is judged by its punctuation, by whether it is a menu or an entry of
 one, and by boilerplate phrases in English, French, German and Spanish.  Runs
-of very short lines fail as well.  Lines that fail are removed.  A text is kept when
+of very short lines fail as well.  A line that a sentence runs through, as in
+wrapped prose and verse, is no menu entry.  Lines that fail are removed.  A text is kept when
 enough of it remains and when it passes the measures of the whole text (length
 and repetition).  Everything is built from column expressions.
 """
@@ -37,14 +38,16 @@ BOILERPLATE = (
     r"|activar javascript|haga clic|leer más|saber más|suscríbete|síguenos|volver arriba|saltar al contenido)\b"
     r"|tous droits réservés|politique de confidentialité|datenschutzerklärung|política de (privacidad|cookies)|iniciar sesión"
 )
-# A line of this many words or fewer fails without a mark that ends a sentence;
-# longer ones may be wrapped or cut off.
+# A line of this many words or fewer fails without a mark of a sentence, at its
+# end or inside, unless such a line comes within the next few: then the sentence
+# goes on there.
 UNENDED_WORDS = 8
-ENDED = r"[.!?…:;。！？：；]['\"”’»)\]]*+[\x20\x09-\x0D]*+$"
+FLOWING = r"[.,!?…:;。，！？：；]['\"”’»)\]]*+([\x20\x09-\x0D]|$)"
+CONTINUED_LINE = r"[uv](?=[uv]{0,5}[-s])"
 # Lines of so few words fail when five or more follow each other, whatever
 # they end in.  Up to three blank lines may lie between two of them.
 SHORT_WORDS = 3
-SHORT_RUN = "|".join(f"s(?<={'[sS]_{0,3}' * i}s)(?={'_{0,3}[sS]' * (4 - i)})" for i in range(5))
+SHORT_RUN = "|".join(f"[sv](?<={'[sSv]_{0,3}' * i}[sv])(?={'_{0,3}[sSv]' * (4 - i)})" for i in range(5))
 # Least share of characters that must remain, least words of a text, and the
 # most percent of its words in repeated windows.  Where a third of a text is
 # junk, the rest is likely to hold more that no rule knows.
@@ -60,16 +63,21 @@ def has_word(line: Column) -> Column:
 
 def line_mark(line: Column) -> Column:
     """``_`` for a line without words, ``s`` for a very short one that passes
-    the rules and ``S`` for one that fails, else ``-`` or ``x``."""
+    the rules and ``S`` for one that fails, else ``-`` or ``x``.  ``v`` (very
+    short) and ``u`` are lines that lack the mark of a sentence only."""
 
     def of(words: Column) -> Column:
         marked = F.regexp_count(line, F.lit(MARKED_WORD)) > MARKED_SHARE * words
         menu = F.regexp_count(line, F.lit(SEPARATOR)) > MENU_SHARE * words
         boilerplate = (words <= BOILERPLATE_WORDS) & F.regexp_like(line, F.lit(BOILERPLATE))
-        unended = (words <= UNENDED_WORDS) & ~F.regexp_like(line, F.lit(ENDED))
-        failed = unended | boilerplate | marked | menu
+        unended = (words <= UNENDED_WORDS) & ~F.regexp_like(line, F.lit(FLOWING))
+        failed = boilerplate | marked | menu
         short = words <= SHORT_WORDS
-        return F.when(words == 0, "_").when(failed, F.when(short, "S").otherwise("x")).otherwise(F.when(short, "s").otherwise("-"))
+
+        def kind(if_short: str, otherwise: str) -> Column:
+            return F.when(short, if_short).otherwise(otherwise)
+
+        return F.when(words == 0, "_").when(failed, kind("S", "x")).when(unended, kind("v", "u")).otherwise(kind("s", "-"))
 
     return bound(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), of)
 
@@ -77,10 +85,12 @@ def line_mark(line: Column) -> Column:
 def judged(parts: Column) -> Column:
     """The lines with words (``lines``), and all lines that pass or have no
     words (``good``)."""
-    marks = F.split(F.regexp_replace(F.array_join(F.transform(parts, line_mark), ""), SHORT_RUN, "x"), "")
+    marks = F.regexp_replace(F.array_join(F.transform(parts, line_mark), ""), SHORT_RUN, "x")
+    # One mark for each continued line.
+    marks = F.split(F.regexp_replace(marks, CONTINUED_LINE, "-"), "")
     return bound(marks, lambda m: F.struct(
         F.filter(parts, lambda line, i: F.get(m, i) != "_").alias("lines"),
-        F.filter(parts, lambda line, i: ~F.get(m, i).isin("x", "S")).alias("good"),
+        F.filter(parts, lambda line, i: F.get(m, i).isin("-", "s", "_")).alias("good"),
     ))
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 from math import comb
 
@@ -160,6 +161,19 @@ def test_menus_of_one_entry_per_line(spark):
     assert got["talk"]["text"] == texts["talk"] and got["wrapped"]["text"] == texts["wrapped"]
 
 
+def test_wrapped_prose_and_verse_are_kept(spark):
+    sentences = [prose(i, 6 + 7 * (i % 4)).capitalize() + ("." if i % 3 else ", " + prose(i + 50, 5) + ".") for i in range(200, 212)]
+    article = " ".join(sentences)
+    texts = {str(width): textwrap.fill(article, width) for width in (30, 36, 45, 50, 60, 72, 10_000)}
+    stanzas = ["\n".join(prose(i * 4 + j, 7).capitalize() + ["", ",", "", "."][j] for j in range(4)) for i in range(300, 306)]
+    texts["verse"] = "\n\n".join(stanzas)
+    texts["menu"] = "\n".join(prose(i, 5).title() for i in range(400, 430)) + "\n" + prose(430, 12) + "."
+    df = spark.createDataFrame(list(texts.items()), "name string, text string")
+    got = {r["name"]: r["cleaning"] for r in clean_lines(df).collect()}
+    assert {n for n, c in got.items() if not c["kept"]} == {"menu"}
+    assert all(got[n]["text"] == texts[n] for n in texts if n not in ("menu", "30"))
+
+
 def test_subwords_decode_to_the_text_and_chunks_change_nothing(spark, docs, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary, decode = subwords.load_vocabulary(path), subwords.decoder(path)
