@@ -71,12 +71,14 @@ def approx_daily_users(parsed: DataFrame, log_buckets: int = 14) -> DataFrame:
 
     Each task keeps one fixed-size sketch per day, so memory does not grow
     with the number of users.  The relative standard deviation is 0.8% with
-    2**14 buckets and halves with every two bits more.
+    2**14 buckets and halves with every two bits more.  A sketch leaves out empty
+    texts, so every name gets a character in front.
     """
+    name = F.concat(F.lit("="), "user_name")
     return (
         parsed.where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", log_buckets)).cast("double").alias("n_users_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(name, log_buckets)).cast("double").alias("n_users_approx"))
     )
 
 

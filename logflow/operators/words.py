@@ -50,7 +50,9 @@ def approx_distinct_words(df: DataFrame, text: str = "value", log_buckets: int =
     """One row: HyperLogLog estimate of the number of distinct tokens.
 
     The sketch has a fixed size per task whatever the vocabulary; with 2**16
-    buckets its relative standard deviation is 0.4%.
+    buckets its relative standard deviation is 0.4%.  A sketch leaves out empty
+    texts, so every token gets a character in front.
     """
     words = df.select(F.explode(space_tokens(F.col(text))).alias("word"))
-    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", log_buckets)).cast("double").alias("n_words_approx"))
+    marked = F.concat(F.lit("="), "word")
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg(marked, log_buckets)).cast("double").alias("n_words_approx"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from logflow.operators.components import component_groups, linked_groups
 from logflow.operators.keyed import join_chain, ranked_top, sorted_list_by_key, sorted_with_position, sum_by_key
+from logflow.operators.logins import approx_daily_users
 from logflow.operators.sessions import sessions
-from logflow.operators.words import pair_lines, tokens, word_counts
+from logflow.operators.words import approx_distinct_words, pair_lines, tokens, word_counts
 from logflow.plans import logs, words
 from tests import brute
 
@@ -146,3 +147,11 @@ def test_positions_are_a_gapless_ordering(spark):
     assert [r["pos"] for r in ranked] == list(range(1, len(out) + 1))
     keys = [((-r["v"]) if r["v"] is not None else float("inf"), r["k"]) for r in ranked]
     assert keys == sorted(keys)
+
+
+def test_estimates_count_empty_names_and_tokens(spark):
+    day = dt.date(2024, 3, 1)
+    logins = spark.createDataFrame([(day, ""), (day, ""), (day, "a"), (None, "b")], "day date, user_name string")
+    assert [tuple(r) for r in approx_daily_users(logins).collect()] == [(day, 2.0)]
+    texts = spark.createDataFrame([("",), ("a b",), ("   ",)], "value string")
+    assert approx_distinct_words(texts).first()[0] == 3.0
