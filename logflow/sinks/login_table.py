@@ -1,9 +1,9 @@
 """The typed login table: one row per event id, partitioned by day.
 
 ``ingest`` writes it in one pass.  ``merge_batches`` builds the same table
-batch by batch: each batch is parsed on its own and written as a delta
-folder (typed rows and quarantined lines together), a commit marker records
-it, and the table is the per-id least row over all committed deltas.  The least row (by file name, then line text) is an
+batch by batch: each batch becomes a delta folder (typed rows and quarantined
+lines together), a commit marker records it, and the table is the per-id least
+row over all committed deltas.  The least row (by file name, then line text) is an
 associative choice, so applying batches in any grouping, twice, or after a
 restart gives the same table as one ingest.
 """
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from logflow.plans.common import remove_own
 from logflow.sources.loginlog import LOGIN_FIELDS, file_day, split_login_lines
 
 TABLE_COLUMNS = LOGIN_FIELDS + ["day", "event_time", "file_name"]
@@ -85,8 +84,9 @@ def _committed(spark: SparkSession, commits_path: str) -> set[str]:
     return {r["batch"] for r in rows}
 
 
-def _commit(spark: SparkSession, commits_path: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("append").json(commits_path)
+def _commit(spark: SparkSession, commits_path: str, batches: list[str]) -> None:
+    """Record batches; one file takes all of them or none."""
+    spark.createDataFrame([(b,) for b in batches], "batch string").coalesce(1).write.mode("append").json(commits_path)
 
 
 UNDATED = "undated"
@@ -95,7 +95,7 @@ UNDATED = "undated"
 def _applied_files(spark: SparkSession, table_dir: str, done: set[str]) -> DataFrame:
     """The log files that committed batches have taken in, with the number of
     lines they had (file_name, applied; 0 where it was not noted)."""
-    paths = [f"{table_dir}/_files/{batch}" for batch in sorted(done)]
+    paths = [f"{table_dir}/_files/batch={batch}" for batch in sorted(done)]
     if not paths:
         return spark.createDataFrame([], "file_name string, applied long")
     files = spark.read.schema("file_name string, n_lines long").parquet(*paths)
@@ -119,17 +119,14 @@ def merge_batches(
     thus be passed while they are written, if only with complete lines.  Files
     without a date in their name form the last batch.
 
-    The new lines are landed once per call, partitioned by date, so each batch
-    reads only its own part; the landing folder is removed at the end.  Every
-    batch is parsed on its own and written, typed rows and quarantined lines
-    together, as one delta folder; a commit marker follows.  After a stop the
-    next call goes on with the first batch that was not committed.
-    ``stop_after`` applies at most that many batches in this call.  Returns
-    the number applied.
+    All batches of a call are parsed and written in one job, as one delta folder
+    each, and committed together.  What a call that stops before that has
+    written is never read, and the next call takes the same files in again.
+    ``stop_after`` applies at most that many batches in this call.  Returns the
+    number applied.
     """
     commits = f"{table_dir}/_commits"
     call = uuid.uuid4().hex[:12]
-    landing = f"{table_dir}/_landing/{call}"
     known = _applied_files(spark, table_dir, _committed(spark, commits))
     date = F.coalesce(F.date_format(file_day("file_name"), "yyyy-MM-dd"), F.lit(UNDATED))
     sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -138,21 +135,21 @@ def merge_batches(
     # Lines of grown files that are in quarantine already.
     held = None if grown.isEmpty() else read_quarantine(spark, table_dir).join(grown, "file_name", "left_semi")
     new = lines.select("file_name", "value").join(seen.where("not grown"), "file_name", "left_anti")
-    new.withColumn("batch", date).hint("rebalance", "batch").write.partitionBy("batch").parquet(landing)
-    landed = spark.read.schema("file_name string, value string, batch string").parquet(landing)
-    dates = sorted(r["batch"] for r in landed.select("batch").distinct().collect())[:stop_after]
-    for date in dates:
-        part = landed.where(F.col("batch") == date).select("file_name", "value")
-        good, bad = split_login_lines(part)
-        if held is not None:
-            bad = bad.exceptAll(held.select(*bad.columns))
-        delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
-        delta = delta.unionByName(bad, allowMissingColumns=True)
-        batch = f"{date}-{call}"
-        delta.write.parquet(f"{table_dir}/deltas/batch={batch}")
-        part.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")).write.parquet(f"{table_dir}/_files/{batch}")
-        _commit(spark, commits, batch)
-    remove_own(spark, landing)
+    dates = sorted(r["date"] for r in new.select(date.alias("date")).distinct().collect())[:stop_after]
+    if not dates:
+        return 0
+    part = new.where(date.isin(dates))
+    good, bad = split_login_lines(part)
+    if held is not None:
+        bad = bad.exceptAll(held.select(*bad.columns))
+    delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
+    delta = delta.unionByName(bad, allowMissingColumns=True)
+    counts = part.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    for rows, folder in ((delta, "deltas"), (counts, "_files")):
+        # Each batch gets a few full files.
+        named = rows.withColumn("batch", F.concat(date, F.lit(f"-{call}"))).hint("rebalance", "batch")
+        named.write.mode("append").partitionBy("batch").parquet(f"{table_dir}/{folder}")
+    _commit(spark, commits, [f"{d}-{call}" for d in dates])
     return len(dates)
 
 
