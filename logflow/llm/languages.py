@@ -163,8 +163,10 @@ def language_model(docs: DataFrame, max_rows: int) -> LanguageModel:
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     drawn = labelled.select("doc_id", "lang", even_draw(5, F.col("doc_id")).alias("draw"))
     # Twice the rows that could be taken of a language are enough to rank.
-    rows = drawn.groupBy("lang").agg(F.count("draw").alias("rows"))
-    likely = drawn.join(rows, "lang").where(F.col("draw") * F.col("rows") < 2 * max_rows)
+    # The sample has room for ``max_rows`` languages at most, which bounds what is
+    # sent to every task; the rest are left out before rows are dealt by language.
+    rows = drawn.groupBy("lang").agg(F.count("draw").alias("rows")).orderBy(F.desc("rows"), "lang").limit(max_rows)
+    likely = drawn.join(F.broadcast(rows), "lang").where(F.col("draw") * F.col("rows") < 2 * max_rows)
     in_turn = Window.partitionBy("lang").orderBy("draw", "doc_id")
     ranked = likely.select("doc_id", "lang", F.row_number().over(in_turn).alias("turn"))
     chosen = ranked.orderBy("turn", "lang").limit(max_rows).select("doc_id", "lang").distinct()
