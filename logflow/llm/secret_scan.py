@@ -2,15 +2,19 @@
 
 Known formats are matched by pattern.  Any other long run of key characters is
 tested for randomness.  Its encoding is inferred first (hexadecimal, base32,
-letters of one case with digits, or base64), which fixes the alphabet.  Then
-its likelihood as ordinary text is divided by its likelihood as random
-characters of that alphabet.  Three things tell them apart: how often each
-letter is used, how often letter case and digits change, and how a letter
-depends on the one before it.  They enter one ratio, so weak signs add up.
-Ordinary text has a ratio of r or less with probability r at most, which makes
-the ratio a p-value.  The share of false finds is then controlled over the
-whole table, apart for each band of lengths, since short strings can never be
-as certain as long ones.
+letters of one case with digits, or base64), which fixes the alphabet.  Two
+questions follow:
+
+1. Could it be random?  Three tests ask whether the characters use the alphabet
+   evenly (chi-squared), change between letters and digits as often as they
+   should (runs), and don't follow from the one before (serial correlation).
+   Their joint result rejects words, and also alphabets, counters and patterns.
+2. Could it be ordinary text all the same?  Its likelihood as such is divided by
+   its likelihood as random characters.  Ordinary text has a ratio of r or less
+   with probability r at most, which makes the ratio a p-value.
+
+The share of false finds is then controlled over the whole table, apart for
+each band of lengths, since short strings can never be as certain as long ones.
 
 Everything is built from column expressions.  Positions count code points and
 the end is exclusive.
@@ -18,7 +22,7 @@ the end is exclusive.
 
 from __future__ import annotations
 
-from math import log2, log10
+from math import log2, log10, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,14 +39,20 @@ HEX_STRING = r"[0-9a-f]{24,}+"
 KEY_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 KINDS = ["assign", "access", "hex", "random"]
 
-# Per encoding: pattern, size of the alphabet, and whether it is of one case
-# without separators.
+# Per encoding: pattern, and how many characters of each class the alphabet has
+# (letters and digits, or lower case, upper case, digits and separators).
 ENCODINGS = [
-    (r"^([0-9a-f]+|[0-9A-F]+)$", 16, True),
-    (r"^[A-Z2-7]+$", 32, True),
-    (r"^([0-9a-z]+|[0-9A-Z]+)$", 36, True),
-    (r"", 64, False),
+    (r"^([0-9a-f]+|[0-9A-F]+)$", (6, 10)),
+    (r"^[A-Z2-7]+$", (26, 6)),
+    (r"^([0-9a-z]+|[0-9A-Z]+)$", (26, 10)),
+    (r"", (26, 26, 10, 2)),
 ]
+# The three tests' squared deviations may add up to this.  In simulations of each
+# encoding and of 20 to 64 characters, one random string in 500 has more.
+MOST_DEVIATION = 20.0
+# A longer string is judged like an average stretch of this many characters of it,
+# since keys inside a container format are never perfectly even.
+TESTED_LENGTH = 32
 # Ordinary text in bits (-log2 of a probability), measured on long words, names
 # and paths in program sources and manuals.  Rows: the class of the character
 # before (lower case, upper case, digit, separator or start); columns: the next.
@@ -119,27 +129,73 @@ def ordinary_bits(classes: list[tuple[float, ...]]) -> list[float]:
     return [bits(before, c) for before in [*KEY_CHARACTERS, "-"] for c in KEY_CHARACTERS]
 
 
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def deviation(places: Column, classes: tuple[int, ...]) -> Column:
+    """How far a string is from random characters of its alphabet: the squared
+    standard scores of three tests, added up.
+
+    ``places`` are positions in KEY_CHARACTERS.  Each score has mean 0 and
+    variance 1 for random strings of any length up to TESTED_LENGTH.
+    """
+    size, n = sum(classes), F.size(places)
+    shorter = F.least(F.lit(1.0), TESTED_LENGTH / n)
+
+    # Chi-squared: the squared counts of all characters.  In sorted order, the
+    # k-th of equal ones adds 2k - 1.
+    def count(so_far: Column, c: Column) -> Column:
+        equal = F.when(c == so_far["last"], so_far["equal"] + 1).otherwise(F.lit(1.0))
+        return F.struct(c.alias("last"), equal.alias("equal"), (so_far["squares"] + 2 * equal - 1).alias("squares"))
+
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("equal"), F.lit(0.0).alias("squares"))
+    squares = F.aggregate(F.array_sort(places), start, count, lambda end: end["squares"])
+    uneven = (squares * size / n - n - (size - 1)) * shorter / sqrt(2 * (size - 1))
+
+    # Runs: neighbours of different classes.
+    def kind(c: Column) -> Column:
+        return sum(((c >= first).cast("int") for first in (26, 52, 62)), F.lit(0))
+
+    shares = [c / size for c in classes]
+    change = 1 - sum(q * q for q in shares)
+    joint = sum(q * (1 - q) ** 2 for q in shares) - change**2
+    changes = F.size(F.filter(places, lambda c, i: (i > 0) & (kind(c) != kind(F.get(places, i - 1)))))
+    spread = F.sqrt((n - 1) * (change * (1 - change)) + (n - 2) * (2 * joint))
+    runs = (changes - (n - 1) * change) / spread * F.sqrt(shorter)
+
+    # Serial correlation of neighbours; a string of one character has the most.
+    centred = named(total(places) / n, lambda mean: F.transform(places, lambda c: c - mean))
+    correlation = named(centred, lambda d: F.try_divide(
+        total(F.transform(d, lambda x, i: x * F.coalesce(F.get(d, i - 1), F.lit(0.0)))), total(F.transform(d, lambda x: x * x))
+    ))
+    serial = F.coalesce(correlation, F.lit(1.0)) * F.sqrt(n * shorter)
+    return uneven * uneven + runs * runs + serial * serial
+
+
 def certainty(found: Column) -> Column:
     """Bits by which a string is likelier as random characters of its encoding
-    than as ordinary text."""
+    than as ordinary text; 0 if the tests tell it from random characters."""
     n = len(KEY_CHARACTERS)
 
-    def surplus(size: int, one_case: bool):
-        bits = ordinary_bits(ONE_CASE_BITS if one_case else CLASS_BITS)
+    def surplus(classes: tuple[int, ...]):
+        size = sum(classes)
+        bits = ordinary_bits(ONE_CASE_BITS if len(classes) == 2 else CLASS_BITS)
         # One text, since thousands of literals would slow down planning.
         table = F.split(F.lit(" ".join(f"{b:.4f}" for b in bits)), " ").cast("array<double>")
 
         def of(places: Column) -> Column:
             each = F.transform(places, lambda c, i: F.get(table, F.coalesce(F.get(places, i - 1), F.lit(n)) * n + c))
-            return F.aggregate(each, F.lit(0.0), lambda total, bits: total + bits - log2(size))
+            ratio = total(F.transform(each, lambda bits: bits - log2(size)))
+            return named(ratio, lambda r: F.when((r > 0) & (deviation(places, classes) <= MOST_DEVIATION), r).otherwise(0.0))
 
         return of
 
     bare = F.rtrim(found, F.lit("="))
     places = F.transform(F.split(bare, ""), lambda c: F.instr(F.lit(KEY_CHARACTERS), c) - 1)
     result = None
-    for pattern, *figures in ENCODINGS:
-        value = named(places, surplus(*figures))
+    for pattern, classes in ENCODINGS:
+        value = named(places, surplus(classes))
         condition = F.regexp_like(bare, F.lit(pattern))
         result = F.when(condition, value) if result is None else result.when(condition, value)
     return result
