@@ -14,6 +14,10 @@ strings are compared without ever sorting the corpus as a whole:
    a smaller position before or after it within a run of equal strings, the
    string has an earlier match (its longest previous factor is long enough).
 
+Periodic stretches, such as long runs of spaces, repeat within a fragment's reach.
+There a string equals the one a period before it, so only those of the first period
+take part in the steps above.
+
 Either later copies go and the first one stays, or all of them go.
 """
 
@@ -37,9 +41,30 @@ BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 
 
-def fragments(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(start, number of strings, anchor hash) of each fragment, piece by
-    piece.  Texts shorter than LENGTH have none."""
+def stretches(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of each run of true values."""
+    edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2]
+
+
+def periodic_strings(codes: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every string of LENGTH bytes whether it equals the one a period
+    before it, and whether it equals the one a period after it."""
+    strings = len(codes) - LENGTH + 1
+    like_before, like_after = np.zeros((2, strings), bool)
+    for period in periods[periods < strings]:
+        starts, sizes = stretches(codes[period:] == codes[:-period])
+        for start, size in zip(starts[sizes >= LENGTH], sizes[sizes >= LENGTH], strict=True):
+            equal = slice(start, start + size - LENGTH + 1)
+            like_after[equal] = True
+            like_before[equal.start + period : equal.stop + period] = True
+    return like_before, like_after
+
+
+def fragments(data: bytes, keep_first: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(start, number of strings, anchor hash, settled) of each fragment, piece
+    by piece.  Settled ones are periodic, and all of their strings go.  Texts
+    shorter than LENGTH have no fragment."""
     strings = len(data) - LENGTH + 1
     step = (1 << PIECE_BITS) - LENGTH
     codes = np.frombuffer(data, np.uint8)
@@ -61,18 +86,31 @@ def fragments(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
             width *= 2
         if width < reach:
             least = np.minimum(least[: width - reach], least[reach - width :])
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        place, moved = (least & low).astype(np.int64), least[1:] != least[:-1]
+        # An anchor that gives way to an equal one hints at a period.
+        again = moved & ((least[1:] ^ least[:-1]) <= low)
+        like_before, like_after = periodic_strings(codes[first : first + count + LENGTH - 1], np.unique(np.diff(place)[again]))
+        breaks = moved | (like_before[1:] != like_before[:-1])
+        starts = np.flatnonzero(np.concatenate([[True], breaks]))
         sizes = np.diff(np.append(starts, count))
-        yield starts + first, sizes, hashes[(least[starts] & low).astype(np.int64)]
+        open_ones = ~like_before[starts]
+        starts, sizes = starts[open_ones], sizes[open_ones]
+        gone, lengths = stretches(like_before if keep_first else like_before | like_after)
+        yield (
+            np.concatenate([starts, gone]) + first,
+            np.concatenate([sizes, lengths]),
+            np.concatenate([hashes[place[starts]], np.zeros(len(gone), np.uint64)]),
+            np.arange(len(starts) + len(gone)) >= len(starts),
+        )
 
 
-def fragment_table(docs: DataFrame) -> DataFrame:
+def fragment_table(docs: DataFrame, keep_first: bool) -> DataFrame:
     """(doc_id, start, strings, anchor, digest, copies) of all fragments.
 
     Among equal fragments of one batch only the first goes on to be compared,
-    with the number of them in ``copies``.  The others have 0 there and get an
-    anchor of their own, so a passage that very many texts share does not
-    crowd one place.
+    with the number of them in ``copies``.  The others and settled ones have 0
+    there and get an anchor of their own, so a passage that very many texts
+    share does not crowd one place.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -80,20 +118,21 @@ def fragment_table(docs: DataFrame) -> DataFrame:
         for batch in batches:
             at, parts, digests = [], [], []
             for row, data in enumerate(text_bytes(batch.column("text"))):
-                for starts, sizes, anchors in fragments(data):
+                for starts, sizes, anchors, settled in fragments(data, keep_first):
                     at.append(np.full(len(starts), row))
-                    parts.append((starts, sizes, anchors))
+                    parts.append((starts, sizes, anchors, settled))
                     ends = (starts + sizes + LENGTH - 1).tolist()
                     digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)]
             if not at:
                 continue
             rows = np.concatenate(at)
-            starts, sizes, anchors = (np.concatenate(p) for p in zip(*parts, strict=True))
+            starts, sizes, anchors, settled = (np.concatenate(p) for p in zip(*parts, strict=True))
             digest = np.array(digests, np.uint64)
             ids = batch.column("doc_id").take(pa.array(rows))
             # Earlier documents come first, so the one that goes on is the
             # first of the batch.
             by_id = np.lexsort((starts, pa.compute.rank(ids, "ascending", tiebreaker="dense").to_numpy()))
+            by_id = by_id[~settled[by_id]]
             _, first, counts = np.unique(digest[by_id], return_index=True, return_counts=True)
             copies = np.zeros(len(rows), np.int32)
             copies[by_id[first]] = counts
@@ -218,7 +257,7 @@ def repeated_passages(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     same = Window.partitionBy("anchor", "digest")
     anchor = Window.partitionBy("anchor")
     compared = (
-        fragment_table(docs)
+        fragment_table(docs, keep_first)
         .repartition("anchor")
         .withColumn("copy", F.row_number().over(same.orderBy("doc_id", "start")))
         .withColumn("total", F.sum("copies").over(same))
