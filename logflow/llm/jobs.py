@@ -59,8 +59,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     target, taken), where ``taken`` counts words."""
     docs = read_table(spark, tables_dir, "documents")
     # The result needs no texts, so they are measured once.
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
-    mixed = mix(sized, F.col("words"), MIX_WEIGHTS, MIX_SHARE)
+    words = word_count(F.col("text")).alias("words")
+    sized = stored(docs.select("doc_id", "source", words, F.monotonically_increasing_id().alias("row")), "document-sizes")
+    mixed = mix(sized, F.col("words"), MIX_WEIGHTS, MIX_SHARE, row=F.col("row"))
     return mixed.select(
         "doc_id", "mixed.size", "mixed.source_size", "mixed.target",
         (F.col("mixed.size") * F.col("mixed.copies")).alias("taken"),

@@ -64,6 +64,7 @@ def mix(
     most_copies: int = 2,
     document_weight: Column | None = None,
     seed: int = 1,
+    row: Column | None = None,
 ) -> DataFrame:
     """``docs`` with the struct column ``mixed``: ``size``, ``source_size``,
     ``target`` and ``copies``, the number of times the mix takes the document.
@@ -71,13 +72,15 @@ def mix(
     ``docs`` needs ``doc_id`` and ``source``; null sources form one source.
     ``size`` is a document's words.  ``document_weight`` (above 0; null counts
     as 1) makes some documents of a source likelier than others; no document
-    gets more than ``most_copies`` copies.  Rows that share a doc_id draw the
-    same number.  A source without words has the target 0 and its documents
-    get no copy.  Each source ends within one small document of its target:
-    after the last document that fits whole, the one whose size is nearest to
-    the gap closes it.
+    gets more than ``most_copies`` copies.  Rows that share a doc_id, or have
+    none, draw the same number, and a source may then miss its target; ``row``
+    (a long that stays the same whenever ``docs`` is read) tells them apart.
+    A source without words has the target 0 and its documents get no copy.
+    Each source ends within one small document of its target: after the last
+    document that fits whole, the one whose size is nearest to the gap closes it.
     """
     weight = F.lit(1.0) if document_weight is None else F.coalesce(document_weight.cast("double"), F.lit(1.0))
+    key = F.struct(F.col("doc_id"), (F.lit(None) if row is None else row).cast("long").alias("row"))
     name = free_name(docs, "mixed")
 
     def ranked(df: DataFrame) -> DataFrame:
@@ -85,17 +88,17 @@ def mix(
         m = F.col(name)
         expected = F.least(m["weight"] * m["rate"], F.lit(float(most_copies)))
         chance = expected - F.floor(expected)
-        draw = even_draw(seed, F.col("doc_id"))
+        draw = even_draw(seed, m["key"])
         rank = draw * (1 - chance) / (draw * (1 - chance) + (1 - draw) * chance)
         return df.withColumn(
             name,
             m.withField("certain", F.floor(expected)).withField("rank", F.when(chance > 0, rank)),
         )
 
-    sized = docs.withColumn(name, F.struct(size.cast("long").alias("size"), weight.alias("weight")))
+    sized = docs.withColumn(name, F.struct(size.cast("long").alias("size"), weight.alias("weight"), key.alias("key")))
     # Saved, since texts are costly to measure: they are read once here and once
     # for the result.
-    small = stored(sized.select("doc_id", "source", F.col(name)), "mix-sizes")
+    small = stored(sized.select("source", F.col(name)), "mix-sizes")
     totals = small.groupBy("source").agg(
         F.sum(f"{name}.size").alias("source_size"),
         F.sum(F.col(f"{name}.size") * F.col(f"{name}.weight")).alias("weighted_size"),
@@ -118,7 +121,7 @@ def mix(
             out = out.withField(field, F.col(f"{name}_p")[field])
         return joined.withColumn(name, out).drop(f"{name}_s", f"{name}_p")
 
-    drawn = stored(ranked(with_plan(small, plan)).select("doc_id", "source", f"{name}.*"), "mix-ranks")
+    drawn = stored(ranked(with_plan(small, plan)).select("source", f"{name}.*"), "mix-ranks")
     interval = F.floor(F.col("rank") * INTERVALS)
     by_source = Window.partitionBy("source")
     # What each source still wants after the certain copies, and the interval
@@ -140,17 +143,17 @@ def mix(
     )
     # Inside that one interval rows are taken singly.
     inside = (
-        drawn.select("doc_id", "source", "size", "rank", interval.alias("step"))
+        drawn.select("key", "source", "size", "rank", interval.alias("step"))
         .alias("d")
         .join(
             edge.alias("e"),
             F.col("d.source").eqNullSafe(F.col("e.source")) & (F.col("d.step") == F.col("e.step")),
         )
         .select("d.*", "wanted", "before")
-        .withColumn("total", F.col("before") + F.sum("size").over(by_source.orderBy("rank", "doc_id")))
+        .withColumn("total", F.col("before") + F.sum("size").over(by_source.orderBy("rank", "key")))
     )
     stops = inside.groupBy("source").agg(
-        F.min(F.when(F.col("total") > F.col("wanted"), F.struct("rank", "doc_id"))).alias("stop"),
+        F.min(F.when(F.col("total") > F.col("wanted"), F.struct("rank", "key"))).alias("stop"),
         F.first("wanted").alias("wanted"),
         F.coalesce(F.max(F.when(F.col("total") <= F.col("wanted"), F.col("total"))), F.first("before")).alias("filled"),
     )
@@ -160,21 +163,21 @@ def mix(
     left_over = (
         drawn.alias("d")
         .join(stops.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-        .where((F.struct("d.rank", "d.doc_id") >= F.col("stop")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
+        .where((F.struct("d.rank", "d.key") >= F.col("stop")) & (F.abs(F.col("size") - F.col("gap")) < F.col("gap")))
         .groupBy("d.source")
-        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), F.col("rank"), F.col("doc_id"))).alias("best"))
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), F.col("rank"), F.col("key"))).alias("best"))
     )
     final = stored(
         plan.alias("p")
         .join(stops.alias("s"), F.col("p.source").eqNullSafe(F.col("s.source")), "left")
         .join(left_over.alias("l"), F.col("p.source").eqNullSafe(F.col("l.source")), "left")
-        .select("p.*", "stop", F.col("best.doc_id").alias("closing")),
+        .select("p.*", "stop", F.col("best.key").alias("closing")),
         "mix-plan",
     )
     out = ranked(with_plan(sized, final))
     m = F.col(name)
     extra = m["rank"].isNotNull() & (
-        m["stop"].isNull() | (F.struct(m["rank"], F.col("doc_id")) < m["stop"]) | F.col("doc_id").eqNullSafe(m["closing"])
+        m["stop"].isNull() | (F.struct(m["rank"], m["key"]) < m["stop"]) | m["key"].eqNullSafe(m["closing"])
     )
     copies = F.when(m["source_size"] > 0, m["certain"] + extra.cast("long")).otherwise(0)
     return out.withColumn(

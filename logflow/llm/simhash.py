@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
     ``component_id`` is the least doc_id that can be reached over links
     between fingerprints at most ``bits`` (0 to 2) apart.  Texts without words
     share the fingerprint zero and are linked like any other.  Repeated rows
-    come back repeated.
+    come back repeated.  A row without an id joins the group of the rows that
+    have its fingerprint and an id; if there are none, it has no group (null).
     """
     if not 0 <= bits <= 2:
         raise ValueError("bits must be 0, 1 or 2")

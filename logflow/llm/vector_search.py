@@ -144,7 +144,8 @@ def top_matches(vectors: DataFrame, is_query: Column, count: int = 5, scale: flo
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition
     on it.  Vectors that are null or have null or non-finite components take
     no part on either side, and neither do null ids.  A shorter vector counts
-    as if it ended in zeros.
+    as if it ended in zeros.  Rows that share an id stay separate: each is a
+    candidate for the others, and each query among them has a list of its own.
     """
     usable = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"),
@@ -164,29 +165,32 @@ def top_matches(vectors: DataFrame, is_query: Column, count: int = 5, scale: flo
     as_queries = usable.where("query").select("vec_id", "vector", "query", every(row_blocks).alias("r"), block(2, query_blocks).alias("q"))
 
     def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("vec_id")
-        asks = cell.column("query").to_numpy()
-        ids = cell.column("vec_id").to_numpy()
         width = max((len(v) for v in cell.column("vector")), default=0)
         values = stacked(cell.column("vector"), width)
-        mine, known = values[~asks], ids[~asks]
+        ids, asks = cell.column("vec_id").to_numpy(), cell.column("query").to_numpy()
+        # Rows with one id are ordered by a code of their vector, the same in every cell.
+        codes = values @ np.random.default_rng(5).integers(-(1 << 63), 1 << 63, width, np.int64)
+        order = np.lexsort((codes, ids))
+        values, ids, asks, codes = values[order], ids[order], asks[order], codes[order]
+        mine, known, known_codes = values[~asks], ids[~asks], codes[~asks]
+        turns = np.arange(asks.sum()) - np.searchsorted(ids[asks], ids[asks])
         found = []
         if len(mine):
             slices = BitSlices(mine)
-            for query, weights in zip(ids[asks], values[asks], strict=True):
-                at = int(np.searchsorted(known, query))
-                own = at if at < len(known) and known[at] == query else -1
-                best = slices.best(weights, count, own)
-                found.append((np.full(len(best), query), known[best], mine[best] @ weights))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
+            for query, code, turn, weights in zip(ids[asks], codes[asks], turns, values[asks], strict=True):
+                first, end = np.searchsorted(known, query), np.searchsorted(known, query, "right")
+                own = first + np.flatnonzero(known_codes[first:end] == code)
+                best = slices.best(weights, count, int(own[0]) if len(own) else -1)
+                found.append((np.full(len(best), query), np.full(len(best), turn), known[best], mine[best] @ weights))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
+        return pa.table(dict(zip(("query_id", "turn", "vec_id", "score"), columns, strict=True)))
 
     found = (
         as_rows.unionByName(as_queries)
         .groupBy("r", "q")
-        .applyInArrow(search, "query_id long, vec_id long, score long")
+        .applyInArrow(search, "query_id long, turn long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "turn").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= count)
