@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logflow.llm import jobs, subwords
+from logflow.llm import jobs, repeats, subwords
 from logflow.llm.columns import word_count
 from logflow.llm.line_cleaning import clean_lines
 from logflow.llm.mixing import mix
 from logflow.llm.quality import fit_quality, quality_score
 from logflow.llm.repeats import repeated_passages
-from logflow.llm.secret_scan import KINDS, find_secrets, masked
+from logflow.llm.secret_scan import KEY_CHARACTERS, KINDS, deviation, find_secrets, masked
 from logflow.llm.sharding import deal_to_shards, exchange_counts, hypergeometric
 from logflow.llm.simhash import near_duplicates
 from logflow.llm.toxicity import fit_toxicity, toxicity_score
@@ -88,6 +88,17 @@ def test_near_duplicates_match_all_pairs(spark):
         got = {r["doc_id"]: (r["fingerprint"] % (1 << 64), r["component_id"]) for r in near_duplicates(df, 3, bits).collect()}
         assert got == {i: (prints[i], group[i]) for i in range(len(texts))}
     assert near_duplicates(df.limit(0)).count() == 0
+    # Rows without an id follow the others of their fingerprint.
+    rows = [(5, texts[0]), (None, texts[0]), (5, texts[0]), (None, prose(8, 90)), (3, "")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, got)) == {(5, 5): 2, (None, 5): 1, (None, None): 1, (3, 3): 1}
+
+
+def test_near_duplicate_job_writes_fingerprints_in_hexadecimal(spark, tmp_path):
+    spark.createDataFrame([(4, "One"), (2, "one"), (7, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {tuple(r) for r in jobs.near_duplicate_groups(spark, str(tmp_path)).collect()}
+    one = f"{xxhash.xxh64_intdigest(b'one', 42):016x}"
+    assert got == {(4, one, 2), (2, one, 2), (7, "0" * 16, 7)}
 
 
 def test_mix_fills_targets_and_repeats(spark):
@@ -119,6 +130,16 @@ def test_mix_fills_targets_and_repeats(spark):
     assert mix(df.limit(0), word_count(F.col("text")), [1.0]).count() == 0
 
 
+def test_mix_fills_targets_without_ids(spark, tmp_path):
+    rows = [(None if i % 2 else i % 4, "w " * 10, "abc"[i % 3]) for i in range(900)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    taken, targets = Counter(), {}
+    for r in jobs.source_mix(spark, str(tmp_path)).collect():
+        assert r["source_size"] == 3000 and r["taken"] in (0, 10, 20)
+        taken[r["target"]] += r["taken"]
+    assert len(taken) == 3 and all(abs(words - target) <= 10 for target, words in taken.items())
+
+
 def test_line_measures_and_rules(spark, docs):
     menu = "Home | News | About | Contact | Help\n"
     more = [(100, menu * 3 + prose(8, 5), "a"), (101, menu + prose(9, 80) + ".\n" + prose(10, 40) + ".", "a"), (102, "What!! A!! Deal!! " * 9, "a")]
@@ -259,6 +280,56 @@ def test_secrets_known_and_random(spark):
     assert find_secrets(df.limit(0)).count() == 0
 
 
+def test_alphabets_counters_and_patterns_are_no_secrets(spark):
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    keys = [lower.upper(), lower + digits, lower.upper() + lower, (digits + "ABCDEF") * 2, "aB3x" * 8, "Z" * 40]
+    df = spark.createDataFrame([(f"see {key} there",) for key in keys], "text string")
+    assert [r["text"] for r in find_secrets(df).where(F.size("secret_spans") > 0).collect()] == []
+
+
+def test_deviation_equals_three_separate_tests(spark):
+    draw = random.Random(31)
+    strings = ["".join(draw.choices(KEY_CHARACTERS[:64], k=n)) for n in (20, 25, 32, 90)] + ["abcABC123+" * 3, "a" * 20]
+    for text in strings:
+        x = np.array([KEY_CHARACTERS.index(c) for c in text], float)
+        n, shorter = len(x), min(1, 32 / len(x))
+        chi = sum((text.count(c) - n / 64) ** 2 / (n / 64) for c in KEY_CHARACTERS[:64])
+        kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in text]
+        shares = [26 / 64, 26 / 64, 10 / 64, 2 / 64]
+        change = sum(p * (1 - p) for p in shares)
+        variance = (n - 1) * change * (1 - change) + 2 * (n - 2) * (sum(p * (1 - p) ** 2 for p in shares) - change**2)
+        runs = (sum(a != b for a, b in zip(kinds, kinds[1:])) - (n - 1) * change) / variance**0.5
+        d = x - x.mean()
+        serial = (d[1:] @ d[:-1]) / (d @ d) if d.any() else 1.0
+        want = ((chi - 63) * shorter) ** 2 / 126 + runs**2 * shorter + serial**2 * n * shorter
+        places = F.array(*[F.lit(int(c)) for c in x])
+        assert spark.range(1).select(deviation(places, (26, 26, 10, 2))).first()[0] == pytest.approx(want)
+
+
+def plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """Known formats by plain search: (start, kind, end)."""
+    assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assigned, text, re.I | re.A) if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
+
+
+def test_secret_report_has_the_spans_of_a_plain_search(spark, tmp_path):
+    draw = random.Random(17)
+    parts = [
+        "password", "Secret", "TOKEN", "api_key", "apikey", "passwd", "=", ":", " ", '"', "'", "AKIA", "AKIA" + "Q7" * 8, "é", "😀", "\n",
+        "0123456789ab", "deadbeef", "x9_", "hunter", ".", "==", "AbC",
+    ]
+    texts = [None, "", *("".join(draw.choices(parts, k=60)) for _ in range(300))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.secret_report(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = plain_spans(texts[r["doc_id"]] or "")
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(s[1] == kind for s in want) for kind in range(3)]
+        assert r["base_sha256"] == hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in want).encode()).hexdigest()
+
+
 def test_random_keys_of_every_encoding_among_long_words(spark):
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
     alphabets = {
@@ -294,6 +365,10 @@ def test_best_matches_equal_sorted_products(spark):
         want |= {(q, rank): (i, -s) for rank, (s, i) in enumerate(best, 1)}
     assert got == want
     assert top_matches(df.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+    # Rows that share an id are queries and candidates of their own.
+    same = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (0, [0.0, 1.0]), (1, [0.5, 0.25])], "vec_id long, embedding array<double>")
+    got = Counter(tuple(r) for r in top_matches(same, F.col("vec_id") == 0, 2).collect())
+    assert got == {(0, 1, 1, 128 * 256): 1, (0, 2, 0, 0): 1, (0, 1, 0, 65536): 2, (0, 2, 1, 64 * 256): 2}
     assert top_matches(df.limit(0), F.lit(True)).count() == 0
 
 
@@ -326,8 +401,20 @@ def test_exchange_is_drawn_exactly_for_any_number_of_rows():
     assert matrix.sum(axis=1).tolist() == sizes and np.ptp(matrix.sum(axis=0)) <= 1 and matrix.min() >= 0
 
 
+def periodic_texts() -> list[str]:
+    unit = prose(41, 12)
+    return [
+        " " * 700, "abc" * 300, "x" + "abc" * 100, " " * 201, " " * 199, unit * 12, unit[5:] * 9 + prose(42, 60),
+        (" " * 60 + unit[:40]) * 8, "=" * 250 + prose(43, 40) + "=" * 450, prose(44, 30) + "ab" * 150 + "abc" * 150,
+    ]
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_passages_match_every_string(spark, docs, keep_first):
+@pytest.mark.parametrize("periodic", [True, False])
+def test_repeated_passages_match_every_string(spark, docs, keep_first, periodic, monkeypatch):
+    if periodic:
+        monkeypatch.setattr(repeats, "PIECE_BITS", 9)  # several pieces a text
+        docs = spark.createDataFrame(list(enumerate(periodic_texts())), "doc_id long, text string").repartition(3)
     data = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
     places: dict[bytes, list] = {}
     for i in sorted(data):
@@ -348,6 +435,12 @@ def test_repeated_passages_match_every_string(spark, docs, keep_first):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_periodic_text_makes_few_fragments():
+    for unit in (b" ", b"abc", bytes(range(40, 90))):
+        found = list(repeats.fragments((unit * 1_000_000)[:1_000_000], keep_first=True))
+        assert sum(len(starts) for starts, *_ in found) < 1000
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf_small):
     import corpus_pipeline
 
