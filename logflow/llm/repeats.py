@@ -89,6 +89,10 @@ def fragments(data: bytes, keep_first: bool) -> Iterator[tuple[np.ndarray, np.nd
         place, moved = (least & low).astype(np.int64), least[1:] != least[:-1]
         # An anchor that gives way to an equal one hints at a period.
         again = moved & ((least[1:] ^ least[:-1]) <= low)
+        if not again.any():
+            starts = np.flatnonzero(np.concatenate([[True], moved]))
+            yield starts + first, np.diff(np.append(starts, count)), hashes[place[starts]], np.zeros(len(starts), bool)
+            continue
         like_before, like_after = periodic_strings(codes[first : first + count + LENGTH - 1], np.unique(np.diff(place)[again]))
         breaks = moved | (like_before[1:] != like_before[:-1])
         starts = np.flatnonzero(np.concatenate([[True], breaks]))
