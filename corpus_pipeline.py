@@ -54,7 +54,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
     name = free_name(docs, "mixed")
-    mixed = mix(docs, word_count(F.col("text")), jobs.MIX_WEIGHTS, jobs.MIX_SHARE)
+    # Different texts may share an id or have none.
+    mixed = mix(docs, word_count(F.col("text")), jobs.MIX_WEIGHTS, jobs.MIX_SHARE, row=F.xxhash64("text"))
     copies = F.array_repeat(F.lit(0), F.col(f"{name}.copies"))
     return mixed.withColumn(name, F.explode(copies)).select(*docs.columns)
 
