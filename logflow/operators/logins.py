@@ -356,6 +356,8 @@ def rolling_users(parsed: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Dat
 IPV4_PART = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # Ranges are looked up among those that touch the same block of addresses.
 RANGE_BLOCK = 4096
+# Logins of one user are put in order within a week.
+SPAN_SECONDS = 7 * 86400
 
 
 def address_countries(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -369,11 +371,12 @@ def address_countries(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
     parts = F.split("ip", "[.]")
     number = sum((F.get(parts, i).cast("long") * 256 ** (3 - i) for i in range(4)), F.lit(0).cast("long"))
     well_formed = F.col("ip").rlike(rf"^{IPV4_PART}(\.{IPV4_PART}){{3}}\z")
-    numbered = addresses.select("ip").distinct().where(well_formed).withColumn("number", number)
+    # Numbers are worked out for the distinct addresses, not for every line.
+    distinct = evaluate_once(addresses.select("ip").distinct(), ["ip"]).where(well_formed).withColumn("number", number)
+    numbered = evaluate_once(distinct, ["ip", "number", F.floor(F.col("number") / RANGE_BLOCK).alias("block")])
     blocks = F.sequence(F.floor(F.col("ip_from") / RANGE_BLOCK), F.floor(F.col("ip_to") / RANGE_BLOCK))
     return (
-        numbered.withColumn("block", F.floor(F.col("number") / RANGE_BLOCK))
-        .join(ranges.where("ip_from <= ip_to").withColumn("block", F.explode(blocks)), "block")
+        numbered.join(ranges.where("ip_from <= ip_to").withColumn("block", F.explode(blocks)), "block")
         .where(F.col("number").between(F.col("ip_from"), F.col("ip_to")))
         .groupBy("ip")
         .agg(F.max(F.struct("ip_from", "country"))["country"].alias("country"))
@@ -399,30 +402,32 @@ def country_changes(parsed: DataFrame, ranges: DataFrame, within_minutes: int =
     or at the time of, a login from another: the number of such logins and
     their first and last time.
 
-    A login is a distinct (user, time, country).  Times are cut into spans of
-    ``within_minutes``, and each also joins the span after its own, where it
-    only serves as the past of others.  No window then holds more rows than
-    two spans have seconds, however busy the user.
+    A login is a distinct (user, time, country).  Each one is held against the
+    latest login before it from another country, which is carried along in the
+    order of time, so the work per login does not depend on how busy the user
+    is.  Times are cut into spans of at least a week, so that no user's logins
+    all gather in one place; the last ``within_minutes`` of a span are also read
+    with the next one, where they only serve as the past of others.
     """
-    span = 60 * within_minutes
+    gap = 60 * within_minutes
+    length = max(gap, SPAN_SECONDS)
     known = address_countries(parsed, ranges).where(F.col("country").isNotNull())
     events = evaluate_once(parsed, ["user_name", "event_time", "ip"]).where(F.col("event_time").isNotNull())
-    moments = (
-        events.distinct()
-        .join(known, "ip")
-        .groupBy("user_name", "event_time")
-        .agg(F.min("country").alias("least"), F.max("country").alias("greatest"), F.count_distinct("country").alias("n"))
-        .withColumn("second", F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_time")))
-    )
-    own = F.floor(F.col("second") / max(span, 1))
-    recent = Window.partitionBy("user_name", "span").orderBy("second").rangeBetween(-span, 0)
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_time"))
+    found = events.join(known, "ip").select("user_name", "event_time", "country").distinct().withColumn("second", seconds)
+    own, next_read = F.floor(F.col("second") / length), F.floor((F.col("second") + gap) / length)
+    in_order = Window.partitionBy("user_name", "span").orderBy("event_time", "country")
+    # The time of the login before, where that is from another country.
+    other = F.when(F.lag("country").over(in_order) != F.col("country"), F.lag("second").over(in_order))
+    at_once = F.lead("event_time").over(in_order) == F.col("event_time")
     return (
-        moments.withColumn("own", own)
-        .withColumn("span", F.explode(F.array(F.col("own"), F.col("own") + 1)))
-        .withColumn("suspect", F.min("least").over(recent) < F.max("greatest").over(recent))
-        .where(F.col("suspect") & (F.col("span") == F.col("own")))
+        found.withColumn("own", own)
+        .withColumn("span", F.explode(F.array_distinct(F.array(own, next_read))))
+        .select("*", other.alias("other"), at_once.alias("at_once"))
+        .withColumn("latest_other", F.max("other").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.col("span") == F.col("own")) & (F.col("at_once") | (F.col("second") - F.col("latest_other") <= gap)))
         .groupBy("user_name")
-        .agg(F.sum("n").alias("n_suspect"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .agg(F.count(F.lit(1)).alias("n_suspect"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
     )
 
 

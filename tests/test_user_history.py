@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import random
 import tempfile
 
 import pytest
@@ -47,6 +48,30 @@ def test_logins_from_two_countries(spark):
     assert country_changes(parsed.limit(0), ranges).count() == 0
 
 
+def test_country_changes_of_a_busy_user(spark):
+    # Made-up logins: many, some at one time, around the borders of weeks.
+    ranges = spark.createDataFrame([(1 << 24, (1 << 24) + 9, "AA"), (2 << 24, (2 << 24) + 9, "BB")], "ip_from long, ip_to long, country string")
+    border = dt.datetime(1970, 1, 1) + dt.timedelta(weeks=2826)
+    draw = random.Random(5)
+    logins = [
+        (f"u{draw.randrange(3)}", border + dt.timedelta(weeks=draw.randrange(3), minutes=draw.randrange(-90, 90)), f"{draw.choice([1, 1, 1, 2])}.0.0.1")
+        for _ in range(300)
+    ]
+    parsed = spark.createDataFrame(logins, "user_name string, event_time timestamp_ntz, ip string")
+    for minutes in (0, 7, 60, 20000):
+        gap, want = dt.timedelta(minutes=minutes), {}
+        for user, time, ip in set(logins):
+            if any(u == user and i != ip and time - gap <= t <= time for u, t, i in logins):
+                want.setdefault(user, []).append(time)
+        found = country_changes(parsed, ranges, minutes)
+        assert {tuple(r) for r in found.collect()} == {(u, len(t), min(t), max(t)) for u, t in want.items()}
+    # No window goes through the logins of an hour again for each login, and
+    # addresses are taken apart after repeats are gone.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame, -" not in plan
+    assert "[.]" not in plan[plan.rindex("Aggregate [ip"):]
+
+
 def test_profession_periods(spark):
     logins = [
         ("u", NOON, "法师"), ("u", after(hours=5), "法师"), ("u", after(hours=5), "战士"), ("u", after(hours=5, seconds=1), "战士"),
