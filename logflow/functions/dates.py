@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_PATTERN = "yyyy年M月d日"
-# The pattern alone would also read months and days of three or more digits.
-DAY_SHAPE = "^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日$"
+DAY_SHAPE = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日\z"
 _CLOCK = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -24,9 +22,12 @@ def _col(c: Column | str) -> Column:
 def chinese_day(app_date: Column | str) -> Column:
     """The calendar day of an appDate: its text before the first comma read as
     ``Y年M月D日``, month and day of one or two digits.  Anything else (ISO text,
-    empty, 2月30日) gives null."""
+    empty, 2月30日) gives null.
+
+    The text is read as an ISO date, which costs a fraction of reading it by a
+    date pattern."""
     text = F.substring_index(_col(app_date), ",", 1)
-    return F.when(text.rlike(DAY_SHAPE), F.try_to_date(text, DAY_PATTERN))
+    return F.when(text.rlike(DAY_SHAPE), F.translate(text, "年月日", "--").try_cast("date"))
 
 
 def event_time(app_date: Column | str, day: Column | None = None) -> Column:

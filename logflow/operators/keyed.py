@@ -104,7 +104,7 @@ def sorted_with_position(df: DataFrame, order: list[Column], pos_col: str = "pos
     )
 
 
-def evaluate_once(df: DataFrame, cols: list[str]) -> DataFrame:
+def evaluate_once(df: DataFrame, cols: list[Column | str]) -> DataFrame:
     """Only ``cols``, each computed once per row before any later filter.
 
     Catalyst pushes a filter below the projection that derives a column and

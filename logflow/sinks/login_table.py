@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from logflow.sources.loginlog import LOGIN_FIELDS, file_day, split_login_lines
+from logflow.sources.loginlog import LOGIN_FIELDS, classified_lines, file_day, split_login_lines
 
 TABLE_COLUMNS = LOGIN_FIELDS + ["day", "event_time", "file_name"]
 TABLE_SCHEMA = StructType(
@@ -57,15 +57,15 @@ def ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
 
     Only ids and raw lines are shuffled; the one line that stays per id is
     parsed after that."""
-    good, bad = split_login_lines(lines)
+    good = classified_lines(lines, ["file_name", "value", "id", "reason"]).where(F.col("reason").isNull())
     kept = good.groupBy("id").agg(F.min(F.struct("file_name", "value")).alias("_r")).select("_r.*")
     # Rebalancing by day lets adaptive execution cut each day into
     # advisory-sized tasks, so every day gets a few full files instead of one
     # small file per shuffle partition.
-    rows = split_login_lines(kept)[0].select(*TABLE_COLUMNS).hint("rebalance", "day")
+    rows = classified_lines(kept, TABLE_COLUMNS).hint("rebalance", "day")
     # A search for one user skips the row groups whose filter lacks the name.
     rows.write.mode("overwrite").options(**NAME_FILTER).partitionBy("day").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    split_login_lines(lines)[1].write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.functions import chinese_day, event_time, java_trim, split_fields
+from logflow.operators.keyed import evaluate_once
 
 LOGIN_FIELDS = ["id", "app_date", "ip", "user_name", "zhiye", "sex"]
 MIN_FIELDS = len(LOGIN_FIELDS)
@@ -49,17 +50,37 @@ def parse_login_lines(lines: DataFrame, with_times: bool = True) -> DataFrame:
     return out
 
 
+def _reason(value: Column, fields: Column, day: Column) -> Column:
+    # A blank line has no separator, so only short lines can be blank.
+    return F.when(F.size(fields) < MIN_FIELDS, F.when(java_trim(value) == "", F.lit("blank")).otherwise(F.lit("short"))).when(
+        day.isNull(), F.lit("bad_date")
+    )
+
+
 def quarantine_reason(value: Column | str = "value") -> Column:
     """Why a raw login line cannot be parsed, or null when it can:
     ``blank`` (only characters up to U+0020), ``short`` (fewer than six
     fields) or ``bad_date`` (the appDate's day is not a real Y年M月D日 date)."""
     v = F.col(value) if isinstance(value, str) else value
     f = login_fields(v)
-    return (
-        F.when(java_trim(v) == "", F.lit("blank"))
-        .when(F.size(f) < MIN_FIELDS, F.lit("short"))
-        .when(chinese_day(F.get(f, 1)).isNull(), F.lit("bad_date"))
-    )
+    return _reason(v, f, chinese_day(F.get(f, 1)))
+
+
+def classified_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Every line with ``columns`` out of the input's own, the six fields,
+    ``day``, ``event_time`` and ``reason`` (see ``quarantine_reason``; null for
+    a well-formed line with a day).  Rejected lines have no fields or times.
+
+    Each line is split and its date read once, whatever is filtered or
+    grouped afterwards.
+    """
+    split = lines.withColumn("_f", login_fields("value"))
+    dated = split.withColumn("_day", chinese_day(F.get("_f", 1)))
+    tagged = dated.withColumn("reason", _reason(F.col("value"), F.col("_f"), F.col("_day")))
+    good = F.col("reason").isNull()
+    derived = {name: F.get("_f", i) for i, name in enumerate(LOGIN_FIELDS)}
+    derived |= {"day": F.col("_day"), "event_time": event_time(F.get("_f", 1), F.col("_day"))}
+    return evaluate_once(tagged, [F.when(good, derived[c]).alias(c) if c in derived else c for c in columns])
 
 
 def split_login_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +91,9 @@ def split_login_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and ``file_name``; the quarantine carries ``file_name``, ``value`` and
     ``reason``.
     """
-    tagged = lines.withColumn("reason", quarantine_reason("value"))
-    good = parse_login_lines(tagged.where(F.col("reason").isNull()).drop("reason"))
-    bad = tagged.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+    typed = ["file_name", "value", *LOGIN_FIELDS, "day", "event_time", "reason"]
+    good = classified_lines(lines, typed).where(F.col("reason").isNull()).drop("reason")
+    bad = classified_lines(lines, ["file_name", "value", "reason"]).where(F.col("reason").isNotNull())
     return good, bad
 
 

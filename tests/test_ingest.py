@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logflow.sinks import login_table
 from logflow.sinks.text import write_lines
+from logflow.sources.loginlog import split_login_lines
 from logflow.sources.text import read_lines
 
 # Made-up log lines for the test: a repeated id with different texts across
@@ -58,6 +59,12 @@ def test_merge_with_stop_and_resume_equals_ingest(spark):
     assert login_table.read_quarantine(spark, f"{out}/m").count() == 3
 
 
+def test_lines_are_split_and_dated_once(spark):
+    for side in split_login_lines(_lines(spark).repartition(2)):
+        plan = side._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("CASE WHEN RLIKE") == 1 and plan.count("split(") - plan.count(", ,, -1") == 1
+
+
 def test_text_folder_round_trip_keeps_file_names(spark):
     out = tempfile.mkdtemp(prefix="text-") + "/files"
     rows = LINES + [("gs009/2024-03-04/00.log", "tab\tand trailing cr\r"), ("gs009/2024-03-04/00.log", "")]
