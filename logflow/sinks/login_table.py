@@ -128,27 +128,29 @@ def merge_batches(
     commits = f"{table_dir}/_commits"
     call = uuid.uuid4().hex[:12]
     known = _applied_files(spark, table_dir, _committed(spark, commits))
+    # What to take in is settled by file, not by line.  Lines that are added to
+    # a file from here on make it a grown one for the next call.
     date = F.coalesce(F.date_format(file_day("file_name"), "yyyy-MM-dd"), F.lit(UNDATED))
     sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    seen = known.join(sizes, "file_name").select("file_name", (F.col("n_lines") > F.col("applied")).alias("grown")).checkpoint()
-    grown = seen.where("grown").select("file_name")
-    # Lines of grown files that are in quarantine already.
-    held = None if grown.isEmpty() else read_quarantine(spark, table_dir).join(grown, "file_name", "left_semi")
-    new = lines.select("file_name", "value").join(seen.where("not grown"), "file_name", "left_anti")
-    dates = sorted(r["date"] for r in new.select(date.alias("date")).distinct().collect())[:stop_after]
+    files = sizes.join(known, "file_name", "left").where("applied IS NULL OR n_lines > applied")
+    files = files.withColumn("date", date).checkpoint()
+    dates = sorted(r["date"] for r in files.select("date").distinct().collect())[:stop_after]
     if not dates:
         return 0
-    part = new.where(date.isin(dates))
-    good, bad = split_login_lines(part)
-    if held is not None:
+    taken = files.where(F.col("date").isin(dates)).withColumn("batch", F.concat("date", F.lit(f"-{call}")))
+    batch = F.broadcast(taken.select(F.col("file_name").alias("_file"), "batch"))
+    part = lines.select("file_name", "value").join(batch, F.col("file_name").eqNullSafe(F.col("_file")))
+    delta = classified_lines(part, [*TABLE_SCHEMA.fieldNames(), "reason", "batch"])
+    grown = taken.where("applied IS NOT NULL").select("file_name")
+    if not grown.isEmpty():
+        # Lines of grown files that are in quarantine already.
+        held = read_quarantine(spark, table_dir).join(grown, "file_name", "left_semi").join(taken, "file_name")
+        bad = delta.where("reason IS NOT NULL").select("file_name", "value", "reason", "batch")
         bad = bad.exceptAll(held.select(*bad.columns))
-    delta = good.select(*TABLE_SCHEMA.fieldNames()).withColumn("reason", F.lit(None).cast("string"))
-    delta = delta.unionByName(bad, allowMissingColumns=True)
-    counts = part.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    for rows, folder in ((delta, "deltas"), (counts, "_files")):
+        delta = delta.where("reason IS NULL").unionByName(bad, allowMissingColumns=True)
+    for rows, folder in ((delta, "deltas"), (taken.select("file_name", "n_lines", "batch"), "_files")):
         # Each batch gets a few full files.
-        named = rows.withColumn("batch", F.concat(date, F.lit(f"-{call}"))).hint("rebalance", "batch")
-        named.write.mode("append").partitionBy("batch").parquet(f"{table_dir}/{folder}")
+        rows.hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(f"{table_dir}/{folder}")
     _commit(spark, commits, [f"{d}-{call}" for d in dates])
     return len(dates)
 

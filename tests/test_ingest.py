@@ -59,6 +59,18 @@ def test_merge_with_stop_and_resume_equals_ingest(spark):
     assert login_table.read_quarantine(spark, f"{out}/m").count() == 3
 
 
+def test_merge_reads_the_log_once_to_count_and_once_to_write(spark):
+    out, reads = tempfile.mkdtemp(prefix="reads-"), spark.sparkContext.accumulator(0)
+
+    def noted(name):
+        reads.add(1)
+        return name
+
+    name = F.udf(noted, "string").asNondeterministic()("file_name").alias("file_name")
+    assert login_table.merge_batches(spark, _lines(spark).select(name, "value"), f"{out}/m") == 3
+    assert reads.value == 2 * len(LINES)
+
+
 def test_lines_are_split_and_dated_once(spark):
     for side in split_login_lines(_lines(spark).repartition(2)):
         plan = side._jdf.queryExecution().optimizedPlan().toString()
