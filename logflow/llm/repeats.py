@@ -37,6 +37,7 @@ from logflow.llm.columns import mixed, stored, text_bytes
 LENGTH = 200
 ANCHOR = 32  # a power of two
 PIECE_BITS = 18  # long texts are read in pieces of that many positions
+SORTED_TOGETHER = 500  # fragments; their suffix order fits the processor's cache
 BYTE_CODES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -158,8 +159,11 @@ def string_ranks(text: np.ndarray, length: int) -> np.ndarray:
     """Suffix order cut off at ``length`` bytes: equal ranks for equal strings
     of that length, greater ranks for greater strings.  ``text`` ends in at
     least ``length`` zeros.  Ranks of longer strings are made from pairs of
-    ranks of shorter ones."""
-    ranks, width = text.astype(np.int64), 1
+    ranks of shorter ones, beginning with eight bytes, which are one number."""
+    words, width = text.astype(np.uint64), 1
+    while width < 8:
+        words, width = words[:-width] << np.uint64(8 * width) | words[width:], 2 * width
+    ranks = np.unique(words, return_inverse=True)[1]
     while width < length:
         shift = min(width, length - width)
         pairs = ranks[:-shift] * (int(ranks.max()) + 1) + ranks[shift:]
@@ -201,12 +205,22 @@ def repeated_strings(pieces: list[bytes], groups: np.ndarray, keep_first: bool)
     return np.split(inside[marked], np.cumsum(np.bincount(owner[marked], minlength=len(pieces)))[:-1])
 
 
+def whole_anchors(table: pa.Table) -> Iterator[pa.Table]:
+    """``table``, sorted by anchor, in parts of about SORTED_TOGETHER rows that
+    begin where an anchor begins."""
+    anchors = table.column("anchor").to_numpy()
+    begins = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    cuts = begins[np.unique(begins // SORTED_TOGETHER, return_index=True)[1]].tolist()
+    for begin, end in zip(cuts, [*cuts[1:], len(anchors)], strict=True):
+        yield table.slice(begin, end - begin)
+
+
 def compare(contested: DataFrame, keep_first: bool) -> DataFrame:
     """(doc_id, start, end) of the repeated bytes of fragments (doc_id, start,
     anchor, bytes) that share an anchor.
 
-    Rows arrive sorted by anchor.  Whole anchors are compared together, as many
-    as a batch holds.
+    Rows arrive sorted by anchor.  All fragments of an anchor are compared
+    together, also where they fill several batches.
     """
     id_type = contested.schema["doc_id"].dataType.simpleString()
 
@@ -233,11 +247,11 @@ def compare(contested: DataFrame, keep_first: bool) -> DataFrame:
                 continue
             cut = int(np.flatnonzero(anchors != anchors[-1])[-1]) + 1 if anchors[0] != anchors[-1] else 0
             if cut or (waiting and waiting[-1].column("anchor")[-1].as_py() != anchors[0]):
-                yield spans(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                yield from map(spans, whole_anchors(pa.Table.from_batches([*waiting, batch.slice(0, cut)])))
                 waiting = []
             waiting.append(batch.slice(cut))
         if waiting:
-            yield spans(pa.Table.from_batches(waiting))
+            yield from map(spans, whole_anchors(pa.Table.from_batches(waiting)))
 
     return (
         contested.repartition("anchor")
@@ -268,44 +282,33 @@ def repeated_passages(docs: DataFrame, keep_first: bool = True) -> DataFrame:
         .withColumn("contested", F.min("digest").over(anchor) < F.max("digest").over(anchor))
     )
     whole = (F.col("copies") == 0) | (F.col("copy") > 1 if keep_first else F.col("total") > 1)
-    marks = (
+    marks = stored(
         compared.select(
             "doc_id", "start", "strings", whole.alias("whole"),
             F.when(F.col("contested") & (F.col("copy") == 1), F.col("anchor")).alias("anchor"),
-        )
-        .where("whole or anchor is not null")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "strings", "whole", "anchor")).alias("marks"))
-    )
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    # Texts without any mark are done; only the others are kept.
-    marked = stored(
-        docs.join(marks.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-            "doc_id",
-            F.octet_length(data).cast("long").alias("n_bytes"),
-            F.when(F.col("marks").isNull(), F.sha2(data, 256)).alias("kept_sha256"),
-            F.when(F.col("marks").isNotNull(), data).alias("data"),
-            "marks",
-        ),
+        ).where("whole or anchor is not null"),
         "repeat-marks",
-    )
-    contested = marked.select("doc_id", "data", F.explode("marks").alias("m")).where("m.anchor is not null")
+    ).withColumnRenamed("doc_id", "id")
+    same_text = F.col("doc_id").eqNullSafe(F.col("id"))
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    # Both joins take the same columns of all texts, so that Spark shuffles the
+    # texts once for the two of them.
     partial = compare(
-        contested.select(
-            "doc_id", "m.start", "m.anchor",
-            F.substring("data", (F.col("m.start") + 1).cast("int"), F.col("m.strings") + LENGTH - 1).alias("bytes"),
+        docs.join(marks.where("anchor is not null").drop("whole"), same_text).select(
+            "doc_id", "start", "anchor",
+            F.substring(data, (F.col("start") + 1).cast("int"), F.col("strings") + LENGTH - 1).alias("bytes"),
         ),
         keep_first,
     )
-    partial = partial.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("partial"))
-    full = F.transform(
-        F.filter("marks", lambda m: m["whole"]),
-        lambda m: F.struct(m["start"].alias("start"), (m["start"] + m["strings"] + LENGTH - 1).alias("end")),
-    )
-    spans = F.concat(full, F.coalesce("partial", F.array().cast("array<struct<start:bigint,end:bigint>>")))
+    full = marks.where("whole").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
+    spans = full.union(partial).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return cut_out(
-        marked.join(partial, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-            "doc_id", "n_bytes", "kept_sha256", "data", F.array_sort(spans).alias("spans")
+        docs.join(spans, same_text, "left").select(
+            "doc_id",
+            F.octet_length(data).cast("long").alias("n_bytes"),
+            F.when(F.col("spans").isNull(), F.sha2(data, 256)).alias("kept_sha256"),
+            F.when(F.col("spans").isNotNull(), data).alias("data"),
+            "spans",
         )
     )
 

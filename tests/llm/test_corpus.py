@@ -14,6 +14,7 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -435,6 +436,30 @@ def test_repeated_passages_match_every_string(spark, docs, keep_first, periodic,
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_shuffle_the_texts_once(spark, tmp_path):
+    rows = [(i, f"{prose(44, 60)} {prose(100 + i, 60)}") for i in range(20)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = repeated_passages(spark.read.parquet(f"{tmp_path}/docs"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("SortMergeJoin") == 2
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)) == 1, plan
+
+
+def test_fragments_of_one_anchor_are_sorted_together(monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", 4)
+    table = pa.table({"anchor": [1, 1, 2, 3, 3, 3, 3, 3, 3, 4, 5, 6, 7, 7]})
+    parts = [part.column("anchor").to_pylist() for part in repeats.whole_anchors(table)]
+    assert parts == [[1, 1, 2, 3, 3, 3, 3, 3, 3], [4, 5, 6], [7, 7]]
+
+
 def test_periodic_text_makes_few_fragments():
     for unit in (b" ", b"abc", bytes(range(40, 90))):
         found = list(repeats.fragments((unit * 1_000_000)[:1_000_000], keep_first=True))
