user_login_sessions: sessions from time buckets, without joins

Symptom: user_login_sessions shuffled 781 MB for 55 MB of input and parsed the log three times.
Evidence: The plan had 3 scans, 19 exchanges and 4 sort-merge joins; its hourly summaries held nearly as many rows as the log, as most users log in once an hour at most.
Fix: Events are summed up in buckets no longer than the session gap, so a bucket never splits; only a user's buckets are ordered, and no event is joined back. Repeated ids still count once in a session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2002 -> 714 s, shuffle 8.72 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.55 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 9225 -> 3364 s, shuffle 53.93 -> 20.43 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 3.28 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1759 -> 748 s, shuffle 8.72 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.55 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -2,12 +2,10 @@
 
 A plain ``lag`` over ``Window.partitionBy(user)`` sends all events of a user
 to a single task, which breaks when one user holds a large share of the log.
-Here events are ordered inside (user, time bucket) partitions instead; each
-bucket learns the last event time and the last session start of the user's
-earlier buckets from small per-bucket summaries.  The summaries have one row
-per (user, bucket), so the only per-user windows run over them.  Only distinct
-times are ordered, so a bucket never holds more rows than it has time steps;
-events take their session by their time afterwards.
+Here events are first summed up by user and time bucket.  A bucket is no longer
+than the gap that ends a session, so its events always share one, and only the
+buckets of a user are put in order: their number follows the time that the log
+spans, not its lines.
 """
 
 from __future__ import annotations
@@ -32,65 +30,40 @@ def sessions(
 ) -> DataFrame:
     """One row per session: ``user``, session_start, session_end, n_events.
 
-    Events are (user, time, id) rows; repeats count once.  A new session
-    starts at an event more than ``gap_seconds`` after the user's previous
-    event; a gap of exactly ``gap_seconds`` continues the session and equal
-    times share one.  ``n_events`` counts distinct ids in the session.
+    Events are (user, time, id) rows; repeats count once, and rows without a
+    user or time are left out.  A new session starts at an event more than
+    ``gap_seconds`` after the user's previous event; a gap of exactly
+    ``gap_seconds`` continues the session and equal times share one.
+    ``n_events`` counts distinct ids in the session.  Buckets are at most
+    ``bucket_seconds`` long.
     """
     gap_us = gap_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
-    ev = (
+    bucket_us = max(1, min(gap_us, bucket_seconds * 1_000_000))
+    us = F.timestamp_diff("MICROSECOND", _epoch(), F.col(time))
+    # An id may come back later.  Each of its buckets notes the one before, so
+    # that the id counts once in a session that holds both.
+    ids = (
         evaluate_once(events, [user, time, event_id])
-        .where(F.col(time).isNotNull())
-        .distinct()
+        .where(F.col(user).isNotNull() & F.col(time).isNotNull())
+        .withColumn("_bucket", us - F.pmod(us, F.lit(bucket_us)))
+        .groupBy(user, event_id, "_bucket")
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .withColumn("_seen", F.lag("_bucket").over(Window.partitionBy(user, event_id).orderBy("_bucket")))
     )
-    times = (
-        ev.select(user, time)
-        .distinct()
-        .withColumn("_us", F.timestamp_diff("MICROSECOND", _epoch(), F.col(time)))
-        .withColumn("_b", F.floor(F.col("_us") / bucket_us))
+    buckets = ids.groupBy(user, "_bucket", "_seen").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.count(event_id).alias("_n")
     )
-    in_bucket = Window.partitionBy(user, "_b").orderBy("_us")
-    by_bucket = Window.partitionBy(user).orderBy("_b")
-
-    # Last event time of the user's previous non-empty bucket.
-    bucket_last = (
-        times.groupBy(user, "_b")
-        .agg(F.max("_us").alias("_bmax"))
-        .withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
-        .select(user, "_b", "_prev_bmax")
-    )
-    starts = (
-        times.join(bucket_last, [user, "_b"])
-        .withColumn("_prev", F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_bmax")))
-        .withColumn(
-            "_is_start", F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) > gap_us)
-        )
-        .withColumn(
-            "_start_here",
-            F.max(F.when(F.col("_is_start"), F.col("_us"))).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
-    # Latest session start among the user's earlier buckets.
-    carried = (
-        starts.groupBy(user, "_b")
-        .agg(F.max(F.when(F.col("_is_start"), F.col("_us"))).alias("_last_start"))
-        .withColumn(
-            "_carry",
-            F.max("_last_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select(user, "_b", "_carry")
-    )
-    labelled = starts.join(carried, [user, "_b"]).withColumn(
-        "_session", F.coalesce("_start_here", "_carry")
-    )
-    events_in = ev.join(labelled.select(user, time, "_session"), [user, time])
-    return events_in.groupBy(user, "_session").agg(
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_end"),
-        F.count_distinct(event_id).alias("n_events"),
+    in_order = Window.partitionBy(user).orderBy("_first")
+    last_before = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.timestamp_diff("MICROSECOND", last_before, F.col("_first")) <= gap_us
+    # A session is named by its first bucket; the user's first one goes on from nothing.
+    starts = buckets.withColumn("_start", F.when(goes_on, None).otherwise(F.col("_bucket")))
+    named = starts.withColumn("_session", F.max("_start").over(in_order))
+    is_new = F.col("_seen").isNull() | (F.col("_seen") < F.col("_session"))
+    return named.groupBy(user, "_session").agg(
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum(F.when(is_new, F.col("_n")).otherwise(0)).alias("n_events"),
     ).drop("_session")
 
 
@@ -100,9 +73,9 @@ def with_neighbour(
     """``rows`` with the column ``name``: ``value`` of the user's row just
     before, or with ``following`` just after; null where there is none.
 
-    Times must be distinct within a user, and values not null.  As in
-    ``sessions``, rows are ordered within (user, bucket) only, and the first row
-    of a bucket takes its neighbour from a summary of the user's buckets.
+    Times must be distinct within a user, and values not null.  Rows are ordered
+    within (user, bucket) only, and the first row of a bucket takes its neighbour
+    from a summary of the user's buckets.
     """
     seconds = F.timestamp_diff("SECOND", _epoch(), F.col(time))
     bucketed = rows.withColumn("_b", F.floor(seconds / bucket_seconds))

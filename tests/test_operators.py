@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logflow.operators.components import component_groups, linked_groups
@@ -83,6 +85,25 @@ def test_sessions_match_plain_python(spark):
     assert got == brute.sessions(ev, dt.timedelta(minutes=30))
 
 
+@pytest.mark.parametrize("gap", [0, 60, 1800, 7200])
+def test_sessions_count_ids_that_come_back_once(spark, gap):
+    # Made-up events: few ids, so that most return in the same and in later sessions.
+    pick = random.Random(gap)
+    t0, span = dt.datetime(1969, 12, 31, 12, 0, 0), 40 * max(gap, 1)
+    ev = [(pick.choice("ab"), t0 + dt.timedelta(seconds=pick.randrange(span)), str(pick.randrange(9))) for _ in range(150)]
+    df = spark.createDataFrame(ev, "user_name string, event_time timestamp_ntz, id string")
+    assert sorted(tuple(r) for r in sessions(df, gap).collect()) == sorted(brute.sessions(ev, dt.timedelta(seconds=gap)))
+
+
+def test_sessions_of_incomplete_events(spark):
+    # Made-up events without a user, a time or an id.
+    t = dt.datetime(2024, 3, 1)
+    ev = [(None, t, "1"), ("a", None, "2"), ("a", t, None), ("b", t, None), ("b", t, ""), ("", t, "3")]
+    df = spark.createDataFrame(ev, "user_name string, event_time timestamp_ntz, id string")
+    assert sorted(tuple(r) for r in sessions(df).collect()) == [("", t, t, 1), ("a", t, t, 0), ("b", t, t, 1)]
+    assert sessions(df.limit(0)).count() == 0
+
+
 def test_components_match_union_find(spark):
     # Made-up users and addresses for the test.
     pairs = [("u1", "ip1"), ("u2", "ip1"), ("u2", "ip2"), ("u3", "ip2"), ("u4", ""), ("u5", "ip9"), ("u0", "ip9"), ("u6", "ipx")]
