daily_report_refresh: each refresh reads the log once

Symptom: daily_report_refresh read 57,822,710 rows for a log of 2,631,118 lines and took 2474 CPU seconds a GB.
Evidence: Each of nine refreshes scanned the log once to list its batches and once to parse them, then scanned the stored lines to list their days; the date in a file name was read several times for each line.
Fix: The write of the parsed lines notes its batches and days itself. Lines without a day now pass that write's shuffle and are dropped after it, so that a batch of broken lines is still noted as applied.
Effect: at 1 GB of input CPU 1873 -> 1309 s, shuffle 1.65 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.78 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 9889 -> 5848 s, shuffle 9.79 -> 9.79 GB, spill 1.44 -> 1.42 GB, read 38.47 -> 38.03 GB, longest task 47 -> 48 s, peak JVM execution memory of a task 1711 -> 1745 MB; with hot keys, at 1 GB of input CPU 1647 -> 1176 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.05 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 1376 -> 1376 MB.

@@ -12,7 +12,9 @@ refresh that stops midway is thus simply repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logflow.sinks.marks import add_marks, read_marks
@@ -50,25 +52,31 @@ def refresh(spark: SparkSession, lines: DataFrame, folder: str) -> list:
     are ignored.
     """
     applied = read_marks(spark, f"{folder}/batches")
-    dated = lines.withColumn("batch", file_day("file_name")).where(F.col("batch").isNotNull())
-    new = dated.where(~F.date_format("batch", "yyyy-MM-dd").isin(applied)) if applied else dated
-    batches = sorted(r["batch"] for r in new.select("batch").distinct().collect())
-    if not batches:
-        return []
-    # Parsing drops other columns, so the batch is read from the file name again.
-    parsed = parse_login_lines(new.select("file_name", "value")).withColumn("batch", file_day("file_name"))
-    events = parsed.where(F.col("day").isNotNull()).select("id", "user_name", "day", "batch")
+    batch = file_day("file_name")
+    is_new = ~batch.isin([dt.date.fromisoformat(name) for name in applied]) if applied else batch.isNotNull()
+    parsed = parse_login_lines(lines.select("file_name", "value").where(is_new), keep_short=True)
+    events = parsed.select("id", "user_name", "day", batch.alias("batch"))
+
+    def spread(rows: DataFrame, *partitions: str) -> DataFrame:
+        return rows.hint("rebalance", *partitions)
 
     def replace(rows: DataFrame, name: str, *partitions: str) -> None:
-        writer = rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partitions).parquet(f"{folder}/{name}")
 
-    replace(events, "events", "day", "batch")
-    stored = spark.read.schema(EVENT_SCHEMA).parquet(f"{folder}/events")
-    touched = sorted(r["day"] for r in stored.where(F.col("batch").isin(batches)).select("day").distinct().collect())
+    # The write itself notes which batches and days it has met, so the log is read
+    # once.  Lines without a day count for their batch and are dropped after that;
+    # dropped before the shuffle, they could leave nothing to note them.
+    met = Observation()
+    noted = spread(events, "day", "batch").observe(
+        met, F.collect_set("batch").alias("batches"), F.collect_set("day").alias("days")
+    )
+    replace(noted.where(F.col("day").isNotNull()), "events", "day", "batch")
+    batches, touched = sorted(met.get["batches"]), sorted(met.get["days"])
     if touched:
-        replace(day_rows(events_of_days(spark, folder, touched)), "report", "day")
-    add_marks(spark, f"{folder}/batches", [b.isoformat() for b in batches])
+        replace(spread(day_rows(events_of_days(spark, folder, touched)), "day"), "report", "day")
+    if batches:
+        add_marks(spark, f"{folder}/batches", [b.isoformat() for b in batches])
     return touched
 
 

@@ -24,19 +24,21 @@ def login_fields(value: Column | str = "value") -> Column:
     return split_fields(value, "|")
 
 
-def parse_login_lines(lines: DataFrame, with_times: bool = True) -> DataFrame:
+def parse_login_lines(lines: DataFrame, with_times: bool = True, keep_short: bool = False) -> DataFrame:
     """Well-formed login lines as typed rows.
 
     ``lines`` has ``value`` (one line of text) and optionally ``file_name``.
     Output: the six fields as strings, ``file_name`` when present, and with
     ``with_times`` the derived ``day`` (date) and ``event_time``
-    (timestamp without zone).  Repeated lines stay repeated.
+    (timestamp without zone).  Repeated lines stay repeated.  With ``keep_short``
+    lines of fewer fields stay too; their fields, day and time are null.
     """
     f = login_fields("value")
     keep = [c for c in ("file_name",) if c in lines.columns]
-    parsed = lines.select(*keep, "value", f.alias("_f")).where(
-        F.size("_f") >= MIN_FIELDS
-    )
+    if keep_short:
+        parsed = lines.select(*keep, "value", F.when(F.size(f) >= MIN_FIELDS, f).alias("_f"))
+    else:
+        parsed = lines.select(*keep, "value", f.alias("_f")).where(F.size("_f") >= MIN_FIELDS)
     out = parsed.select(
         *keep,
         "value",

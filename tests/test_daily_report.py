@@ -7,9 +7,11 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logflow.plans import logs
 from logflow.sinks import daily_report
+from logflow.sinks.marks import read_marks
 from tests.oracle import assert_same
 from tests.scans import scan_figure
 
@@ -56,6 +58,34 @@ def test_a_refresh_touches_the_days_of_its_batches_alone(spark, tmp_path, monkey
     assert "2024-03-01" in plan(daily_report.events_of_days(spark, folder, [day(1)])).split("PartitionFilters")[1]
 
 
+def test_a_refresh_reads_the_log_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        reads.add(1)
+        return value
+
+    lines = spark.createDataFrame(LINES, "file_name string, value string")
+    value = F.udf(noted, "string").asNondeterministic()("value").alias("value")
+    assert len(daily_report.refresh(spark, lines.select("file_name", value), str(tmp_path))) == 2
+    assert reads.value == len(LINES)
+
+
+def test_batches_without_a_day_are_noted_too(spark, tmp_path):
+    # Made-up files: one without a date, and one date with broken lines only.
+    lines = spark.createDataFrame(
+        [("nowhere", LINES[0][1]), ("gs1/2024-03-05/01.log", "short|2024年3月5日"), ("gs1/2024-03-05/01.log", "1|x|ip|ann|战士|女")],
+        "file_name string, value string",
+    )
+    folder = str(tmp_path)
+    for found, marks in ((lines.limit(0), []), (lines.where("file_name = 'nowhere'"), []), (lines, ["2024-03-05"]), (lines, ["2024-03-05"])):
+        assert daily_report.refresh(spark, found, folder) == []
+        assert read_marks(spark, f"{folder}/batches") == marks
+    later = spark.createDataFrame(LINES, "file_name string, value string")
+    assert len(daily_report.refresh(spark, later, folder)) == 2
+    assert daily_report.read_report(spark, folder).count() == 2
+
+
 @pytest.mark.parametrize("name", ["daily_report_refresh", "ingested_logins_on_day"])
 def test_on_odd_tables(spark, odd_dir, name):
     assert_same(getattr(logs, name)(spark, odd_dir), odd_dir, getattr(logs, name.upper() + "_SQL"))
